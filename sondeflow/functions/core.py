@@ -61,3 +61,13 @@ def last_non_null(arr: Column) -> Column:
 
 def nullif_empty(c: Column) -> Column:
     return F.when(c != "", c)
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Expressions inside higher-order functions are interpreted and never share
+    subexpressions, so a value referenced several times would be recomputed
+    each time; binding it through a one-element ``transform`` computes it once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .core import tokens, trim_ws
+from .core import let, tokens, trim_ws
 
 
 def normalize_newlines(message: Column) -> Column:
@@ -91,11 +91,13 @@ def routed_lines(lines: Column) -> Column:
     )
 
     def tag(x: Column, i: Column) -> Column:
-        t = tokens(x)
         part = F.try_element_at(
             F.filter(F.slice(marks, F.lit(1), i + 1), lambda m: m.isNotNull()),
             F.lit(-1),
         )
+        return let(part, lambda p: let(tokens(x), lambda t: classify(x, i, p, t)))
+
+    def classify(x: Column, i: Column, part: Column, t: Column) -> Column:
         n = F.size(t)
         digits = _all_five_digit(t)
         kind = (
@@ -105,10 +107,10 @@ def routed_lines(lines: Column) -> Column:
             .when(x.startswith("31313"), F.lit("system"))
             .when(x.startswith("61616"), F.lit("mission"))
             .when(x.startswith("62626"), F.lit("remarks"))
-            .when((part == "A") & (n >= 3) & (n % 3 == 0) & digits, F.lit("mandatory"))
+            .when((part == "A") & (n % 3 == 0) & digits, F.lit("mandatory"))
             .when((part == "A") & x.startswith("88"), F.lit("tropopause"))
             .when((part == "A") & (x.startswith("77") | x.startswith("66")), F.lit("max_wind"))
-            .when((part == "B") & (n >= 2) & (n % 2 == 0) & digits, F.lit("sig_temp"))
+            .when((part == "B") & (n % 2 == 0) & digits, F.lit("sig_temp"))
             .when((part == "B") & x.startswith("21212"), F.lit("sig_wind"))
             .otherwise(F.lit("other"))
         )

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .core import no_neg_zero, nullif_empty, sl, to_int, to_long, tokens, trim_ws
+from .core import let, no_neg_zero, nullif_empty, sl, to_int, to_long, tokens, trim_ws
 
 # Remark keywords in the order they are tried, and the key each one becomes.
 REMARK_KEYWORDS = ["MBL WND", "AEV", "DLM WND", "WL", "REL", "SPG", "EYEWALL"]
@@ -52,56 +52,75 @@ MISSION_FIELDS = [
 
 def mission(line: Column) -> Column:
     """struct<mission_info, aircraft_identifier, ..., additional_info> of a 61616 line."""
-    text = trim_ws(sl(line, 6))
-    p = tokens(text)
+    return let(trim_ws(sl(line, 6)), lambda text: let(tokens(text), lambda p: _mission(text, p)))
+
+
+def _mission(text: Column, p: Column) -> Column:
     rest = F.slice(p, 3, 1 << 30)
     name_pos = F.array_position(
         F.transform(rest, lambda x: x.rlike("^[A-Z]") & (F.length(x) > 1)), True)
-    ob_pos = F.when(
-        name_pos > 0,
-        F.array_position(F.transform(rest, lambda x, i: (x == "OB") & (i + 1 > name_pos)), True),
-    ).otherwise(F.lit(0))
-    num_pos = F.when(
-        ob_pos > 0,
-        F.array_position(
-            F.transform(rest, lambda x, i: x.rlike("^[0-9]{2}") & (i + 1 > ob_pos)), True),
-    ).otherwise(F.lit(0))
-    name = F.when(name_pos > 0, F.element_at(rest, name_pos.cast("int")))
-    is_iop = F.coalesce(name.rlike("^IOP[0-9]"), F.lit(False))
-    others = F.filter(
-        rest, lambda x, i: ~(i + 1).isin(name_pos, ob_pos, num_pos))
-    return F.struct(
-        text.alias("mission_info"),
-        F.get(p, 0).alias("aircraft_identifier"),
-        F.get(p, 1).alias("flight_mission_id"),
-        F.when(~is_iop, name).alias("storm_name"),
-        F.when(is_iop, name).alias("intensive_observation_period"),
-        F.when(ob_pos > 0, F.lit("OB")).alias("observation_indicator"),
-        F.when(num_pos > 0, F.element_at(rest, num_pos.cast("int"))).alias("storm_number"),
-        nullif_empty(F.array_join(others, " ")).alias("additional_info"),
-    )
+
+    def after_name(np: Column) -> Column:
+        ob_pos = F.when(
+            np > 0,
+            F.array_position(F.transform(rest, lambda x, i: (x == "OB") & (i + 1 > np)), True),
+        ).otherwise(F.lit(0))
+        return let(ob_pos, lambda op: after_ob(np, op))
+
+    def after_ob(np: Column, op: Column) -> Column:
+        num_pos = F.when(
+            op > 0,
+            F.array_position(
+                F.transform(rest, lambda x, i: x.rlike("^[0-9]{2}") & (i + 1 > op)), True),
+        ).otherwise(F.lit(0))
+        return let(num_pos, lambda nump: build(np, op, nump))
+
+    def build(np: Column, op: Column, nump: Column) -> Column:
+        name = F.when(np > 0, F.element_at(rest, np.cast("int")))
+        is_iop = F.coalesce(name.rlike("^IOP[0-9]"), F.lit(False))
+        others = F.filter(rest, lambda x, i: ~(i + 1).isin(np, op, nump))
+        return F.struct(
+            text.alias("mission_info"),
+            F.get(p, 0).alias("aircraft_identifier"),
+            F.get(p, 1).alias("flight_mission_id"),
+            F.when(~is_iop, name).alias("storm_name"),
+            F.when(is_iop, name).alias("intensive_observation_period"),
+            F.when(op > 0, F.lit("OB")).alias("observation_indicator"),
+            F.when(nump > 0, F.element_at(rest, nump.cast("int"))).alias("storm_number"),
+            nullif_empty(F.array_join(others, " ")).alias("additional_info"),
+        )
+
+    return let(name_pos, after_name)
 
 
 def remark_segments(line: Column) -> Column:
     """struct of the merged text per key of one 62626 line (NULL when absent)."""
-    text = trim_ws(sl(line, 6))
+    return let(trim_ws(sl(line, 6)), _segments)
+
+
+def _segments(text: Column) -> Column:
     keys = F.regexp_extract_all(text, F.lit(KEYWORD_PATTERN), 1)
     pieces = F.split(text, KEYWORD_PATTERN, -1)
-    segs = F.zip_with(
-        keys,
-        F.slice(pieces, 2, 1 << 30),
-        lambda k, s: F.struct(
-            F.lower(F.regexp_replace(k, " ", "_")).alias("key"), trim_ws(s).alias("text")),
-    )
-    segs = F.filter(segs, lambda s: s["text"] != "")
 
-    def merged(key: str) -> Column:
-        return nullif_empty(F.array_join(
-            F.transform(F.filter(segs, lambda s: s["key"] == key), lambda s: s["text"]), " "))
+    def build(pieces: Column) -> Column:
+        segs = F.zip_with(
+            keys,
+            F.slice(pieces, 2, 1 << 30),
+            lambda k, s: F.struct(
+                F.lower(F.regexp_replace(k, " ", "_")).alias("key"), trim_ws(s).alias("text")),
+        )
+        return let(F.filter(segs, lambda s: s["text"] != ""), lambda segs: merge(pieces, segs))
+
+    def merge(pieces: Column, segs: Column) -> Column:
+        def merged(key: str) -> Column:
+            return nullif_empty(F.array_join(
+                F.transform(F.filter(segs, lambda s: s["key"] == key), lambda s: s["text"]), " "))
 
-    initial = nullif_empty(trim_ws(F.get(pieces, 0)))
-    return F.struct(initial.alias("initial_description"),
-                    *[merged(k).alias(k) for k in REMARK_KEYS])
+        initial = nullif_empty(trim_ws(F.get(pieces, 0)))
+        return F.struct(initial.alias("initial_description"),
+                        *[merged(k).alias(k) for k in REMARK_KEYS])
+
+    return let(pieces, build)
 
 
 def _coordinate(value: Column, hemi: Column, negative: str) -> Column:
@@ -121,28 +140,46 @@ def point_remark(seg: Column) -> Column:
     ``bad`` is set when the position numbers cannot be read (for example
     ``1.2.3N``), which makes the whole message fatal.
     """
-    time_s = nullif_empty(F.regexp_extract(seg, TIME_DAY_PATTERN, 1))
-    after_time = F.when(time_s.isNotNull(), trim_ws(F.replace(seg, time_s, F.lit("")))).otherwise(seg)
-    full = nullif_empty(F.regexp_extract(after_time, POSITION_PATTERN, 0))
-    g = [F.regexp_extract(after_time, POSITION_PATTERN, i) for i in (1, 2, 3, 4)]
-    rest = F.when(full.isNotNull(), trim_ws(F.replace(after_time, full, F.lit("")))).otherwise(after_time)
-    bad = full.isNotNull() & (_bad_number(g[0]) | _bad_number(g[2]))
-    return F.when(seg.isNotNull(), F.struct(
-        time_s.alias("time_string"),
-        to_int(sl(time_s, 0, 2)).alias("time_day"),
-        to_int(sl(time_s, 3, 5)).alias("time_hour_utc"),
-        to_int(sl(time_s, 5, 7)).alias("time_minute_utc"),
-        F.when(full.isNotNull(), _coordinate(g[0], g[1], "S")).alias("latitude"),
-        F.when(full.isNotNull(), _coordinate(g[2], g[3], "W")).alias("longitude"),
-        nullif_empty(rest).alias("description"),
-        F.coalesce(bad, F.lit(False)).alias("bad"),
-    ))
+    def with_time(time_s: Column) -> Column:
+        after = F.when(time_s.isNotNull(), trim_ws(F.replace(seg, time_s, F.lit("")))).otherwise(seg)
+        return let(after, lambda after_time: with_position(time_s, after_time))
+
+    def with_position(time_s: Column, after_time: Column) -> Column:
+        groups = F.regexp_extract_all(after_time, F.lit(POSITION_PATTERN), 0)
+        return let(F.get(groups, 0), lambda full: build(time_s, after_time, full))
+
+    def build(time_s: Column, after_time: Column, full: Column) -> Column:
+        g = [F.regexp_extract(full, POSITION_PATTERN, i) for i in (1, 2, 3, 4)]
+        rest = F.when(full.isNotNull(), trim_ws(F.replace(after_time, full, F.lit("")))).otherwise(after_time)
+        bad = full.isNotNull() & (_bad_number(g[0]) | _bad_number(g[2]))
+        return F.struct(
+            time_s.alias("time_string"),
+            to_int(sl(time_s, 0, 2)).alias("time_day"),
+            to_int(sl(time_s, 3, 5)).alias("time_hour_utc"),
+            to_int(sl(time_s, 5, 7)).alias("time_minute_utc"),
+            F.when(full.isNotNull(), _coordinate(g[0], g[1], "S")).alias("latitude"),
+            F.when(full.isNotNull(), _coordinate(g[2], g[3], "W")).alias("longitude"),
+            nullif_empty(rest).alias("description"),
+            F.coalesce(bad, F.lit(False)).alias("bad"),
+        )
+
+    time_first = nullif_empty(F.regexp_extract(seg, TIME_DAY_PATTERN, 1))
+    return F.when(seg.isNotNull(), let(time_first, with_time))
+
+
+def _matched(seg: Column, pattern: str, n_groups: int, build) -> Column:
+    """Apply ``build`` to the capture groups of the first match, NULL without one."""
+    groups = F.regexp_extract_all(seg, F.lit(pattern), 0)
+
+    def on_match(full: Column) -> Column:
+        g = [F.regexp_extract(full, pattern, i) for i in range(1, n_groups + 1)]
+        return F.when(full.isNotNull(), build(g))
+
+    return F.when(seg.isNotNull(), let(F.get(groups, 0), on_match))
 
 
 def mbl_wnd(seg: Column) -> Column:
-    m = F.coalesce(seg.rlike(MBL_WND_PATTERN), F.lit(False))
-    g = [F.regexp_extract(seg, MBL_WND_PATTERN, i) for i in (1, 2, 3, 4)]
-    return F.when(m, F.struct(
+    return _matched(seg, MBL_WND_PATTERN, 4, lambda g: F.struct(
         g[0].alias("time_utc_string"),
         to_int(g[1]).alias("wind_direction_deg"),
         to_int(g[2]).alias("wind_speed_kt"),
@@ -151,21 +188,16 @@ def mbl_wnd(seg: Column) -> Column:
 
 
 def aev(seg: Column) -> Column:
-    m = F.coalesce(seg.rlike(AEV_PATTERN), F.lit(False))
-    g = [F.regexp_extract(seg, AEV_PATTERN, i) for i in (1, 2, 3, 4, 5)]
-    bad = _bad_number(g[1]) | _bad_number(g[3])
-    return F.when(m, F.struct(
+    return _matched(seg, AEV_PATTERN, 5, lambda g: F.struct(
         g[0].alias("time_utc_string"),
         _coordinate(g[1], g[2], "S").alias("latitude"),
         _coordinate(g[3], g[4], "W").alias("longitude"),
-        bad.alias("bad"),
+        (_bad_number(g[1]) | _bad_number(g[3])).alias("bad"),
     ))
 
 
 def dlm_wnd(seg: Column) -> Column:
-    m = F.coalesce(seg.rlike(DLM_WND_PATTERN), F.lit(False))
-    g = [F.regexp_extract(seg, DLM_WND_PATTERN, i) for i in (1, 2, 3)]
-    return F.when(m, F.struct(
+    return _matched(seg, DLM_WND_PATTERN, 3, lambda g: F.struct(
         to_int(g[0]).alias("wind_direction_deg"),
         to_long(g[1]).alias("wind_speed_kt"),
         to_long(g[2]).alias("altitude_feet"),
@@ -173,9 +205,7 @@ def dlm_wnd(seg: Column) -> Column:
 
 
 def wl(seg: Column) -> Column:
-    m = F.coalesce(seg.rlike(WL_PATTERN), F.lit(False))
-    g = [F.regexp_extract(seg, WL_PATTERN, i) for i in (1, 2, 3)]
-    return F.when(m, F.struct(
+    return _matched(seg, WL_PATTERN, 3, lambda g: F.struct(
         to_long(g[0]).alias("altitude_feet"),
         to_int(g[1]).alias("wind_direction_deg"),
         to_long(g[2]).alias("wind_speed_kt"),
@@ -183,9 +213,7 @@ def wl(seg: Column) -> Column:
 
 
 def eyewall(seg: Column) -> Column:
-    m = F.coalesce(seg.rlike(EYEWALL_PATTERN), F.lit(False))
-    g = [F.regexp_extract(seg, EYEWALL_PATTERN, i) for i in (1, 2)]
-    return F.when(m, F.struct(
+    return _matched(seg, EYEWALL_PATTERN, 2, lambda g: F.struct(
         g[0].alias("time_utc_string"),
         to_long(g[1]).alias("altitude_feet"),
     ))
@@ -193,19 +221,25 @@ def eyewall(seg: Column) -> Column:
 
 def remark_line(l: Column) -> Column:
     """Segments and parsed fields of one routed 62626 line."""
-    s = remark_segments(l["line"])
-    rel, spg, ae = point_remark(s["rel"]), point_remark(s["spg"]), aev(s["aev"])
-    bad = (F.coalesce(rel["bad"], F.lit(False)) | F.coalesce(spg["bad"], F.lit(False))
-           | F.coalesce(ae["bad"], F.lit(False)))
-    return F.struct(
-        l["line_no"].alias("line_no"),
-        s.alias("seg"),
-        rel.alias("rel"),
-        spg.alias("spg"),
-        mbl_wnd(s["mbl_wnd"]).alias("mbl_wnd"),
-        ae.alias("aev"),
-        dlm_wnd(s["dlm_wnd"]).alias("dlm_wnd"),
-        wl(s["wl"]).alias("wl"),
-        eyewall(s["eyewall"]).alias("eyewall"),
-        bad.alias("bad"),
-    )
+    return let(remark_segments(l["line"]), lambda s: _remark_fields(l["line_no"], s))
+
+
+def _remark_fields(line_no: Column, s: Column) -> Column:
+    def build(rel: Column, spg: Column, ae: Column) -> Column:
+        bad = (F.coalesce(rel["bad"], F.lit(False)) | F.coalesce(spg["bad"], F.lit(False))
+               | F.coalesce(ae["bad"], F.lit(False)))
+        return F.struct(
+            line_no.alias("line_no"),
+            s.alias("seg"),
+            rel.alias("rel"),
+            spg.alias("spg"),
+            mbl_wnd(s["mbl_wnd"]).alias("mbl_wnd"),
+            ae.alias("aev"),
+            dlm_wnd(s["dlm_wnd"]).alias("dlm_wnd"),
+            wl(s["wl"]).alias("wl"),
+            eyewall(s["eyewall"]).alias("eyewall"),
+            bad.alias("bad"),
+        )
+
+    return let(point_remark(s["rel"]), lambda rel: let(
+        point_remark(s["spg"]), lambda spg: let(aev(s["aev"]), lambda ae: build(rel, spg, ae))))

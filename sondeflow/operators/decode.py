@@ -39,6 +39,11 @@ SYSTEM_FIELDS = ["indicator_raw", "solar_ir_correction", "radiosonde_system_used
                  "radiosonde_system_description", "tracking_technique_description"]
 
 
+def _field(name: str):
+    """One-argument lambda taking field ``name`` of an array element."""
+    return lambda x: x[name]
+
+
 def _readable(message: Column, read_error: Column) -> Column:
     return read_error.isNull() & message.isNotNull() & (message != "")
 
@@ -114,7 +119,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     def pos_struct(col: str) -> Column:
         lines = F.col(col)
-        return F.struct(*[last_non_null(F.transform(lines, lambda p, f=f: p[f])).alias(f)
+        return F.struct(*[last_non_null(F.transform(lines, _field(f))).alias(f)
                           for f in POSITION_FIELDS])
 
     line1 = tokens(F.coalesce(F.get(F.col("lines0"), 1), F.lit("")))
@@ -123,7 +128,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     rem = F.col("rem_lines")
 
     def last_remark(key: str) -> Column:
-        return last_non_null(F.transform(rem, lambda x: x[key]))
+        return last_non_null(F.transform(rem, _field(key)))
 
     remarks = F.struct(
         nullif_empty(F.array_join(
@@ -190,9 +195,28 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ).withColumn("fatal", F.col("fatal_stage").isNotNull())
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where ``condition`` is true, evaluated above the decode.
+
+    A plain ``filter`` on a decoded column is pushed below the decode
+    projections, and pushing substitutes the column's whole expression into
+    the predicate, so the decode would run again for the test.  Exploding a
+    zero- or one-element array is a generator that predicates are not pushed
+    through, so the decode is evaluated once and the test reads its result.
+    """
+    flag = F.explode(F.when(F.coalesce(condition, F.lit(False)), F.array(F.lit(True)))
+                     .otherwise(F.array().cast("array<boolean>")))
+    return df.select("*", flag.alias("_keep")).drop("_keep")
+
+
+def present(df: DataFrame, struct_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the fields of ``struct_col`` for rows where it is not NULL."""
+    return df.select(*keep, F.inline(F.array_compact(F.array(F.col(struct_col)))))
+
+
 def usable(decoded: DataFrame) -> DataFrame:
     """Messages that yield a report: readable and without a fatal issue."""
-    return decoded.filter(~F.col("fatal"))
+    return keep_rows(decoded, ~F.col("fatal"))
 
 
 def issue_rows(decoded: DataFrame) -> Column:
@@ -211,7 +235,11 @@ def issue_rows(decoded: DataFrame) -> Column:
     warnings = F.concat(F.coalesce(time_w, empty), F.col("line_warnings"), F.coalesce(item_w, empty))
     fatal = F.array(F.struct(F.col("fatal_line").cast("int").alias("line_no"),
                              F.col("fatal_stage").alias("stage")))
-    with_sev = lambda arr, sev: F.transform(
+    return F.when(F.col("fatal"), _with_severity(fatal, "fatal")).otherwise(
+        _with_severity(warnings, "warning"))
+
+
+def _with_severity(arr: Column, severity: str) -> Column:
+    return F.transform(
         arr, lambda x: F.struct(x["line_no"].alias("line_no"), x["stage"].alias("stage"),
-                                F.lit(sev).alias("severity")))
-    return F.when(F.col("fatal"), with_sev(fatal, "fatal")).otherwise(with_sev(warnings, "warning"))
+                                F.lit(severity).alias("severity")))
