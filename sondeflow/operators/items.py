@@ -97,14 +97,17 @@ def _geometry_parts() -> tuple[Column, Column, Column]:
     return both, F.when(both, lon), F.when(both, lat)
 
 
-def build_items(decoded: DataFrame, collection: str = DEFAULT_COLLECTION) -> DataFrame:
+def build_items(
+    decoded: DataFrame, collection: str = DEFAULT_COLLECTION, extra: list[str] | None = None
+) -> DataFrame:
     """One item row per usable, dated message.
 
     Columns: ``uri, id, collection_id, datetime, longitude, latitude, bbox,
     asset_href, asset_type, properties_json`` where ``properties_json`` is the
     serialized properties object (required keys always, optional keys only
-    when decoded).
+    when decoded).  ``extra`` columns of ``decoded`` are carried along.
     """
+    extra = extra or []
     both, lon, lat = _geometry_parts()
     required = F.to_json(F.struct(
         F.date_format(F.col("message_date"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("datetime"),
@@ -116,7 +119,7 @@ def build_items(decoded: DataFrame, collection: str = DEFAULT_COLLECTION) -> Dat
         usable(decoded)
         .filter(F.col("message_date").isNotNull())
         .select(
-            "uri", "message_date", "hdr", "system", "pos_a", "mission", "remarks",
+            "uri", "message_date", "hdr", "system", "pos_a", "mission", "remarks", *extra,
             required.alias("required_json"), optional.alias("optional_json"),
         )
         .select(
@@ -129,6 +132,7 @@ def build_items(decoded: DataFrame, collection: str = DEFAULT_COLLECTION) -> Dat
             F.when(both, F.array(lon, lat, lon, lat)).alias("bbox"),
             F.col("uri").alias("asset_href"),
             F.lit(TEXT_MEDIA_TYPE).alias("asset_type"),
+            *extra,
             F.when(F.col("optional_json") == "{}", F.col("required_json")).otherwise(
                 F.concat(F.expr("substring(required_json, 1, length(required_json) - 1)"),
                          F.lit(","), F.substring("optional_json", 2, 1 << 30))
