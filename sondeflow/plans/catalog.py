@@ -102,3 +102,88 @@ def catalog_diff(spark: SparkSession, tables_dir: str, collection: str = DEFAULT
 def item_search(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_COLLECTION) -> DataFrame:
     return cat.item_search(_read(spark, tables_dir, "catalog_items"), collection,
                            SEARCH_BBOX, SEARCH_START, SEARCH_END)
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names) stating
+# what each query above returns; the tests compare the Spark jobs with it.
+
+INGEST_SUMMARY_SQL = """
+SELECT count(DISTINCT uri) AS attempted,
+       count(DISTINCT uri) FILTER (WHERE http_status IN (200, 201)) AS successful,
+       count(DISTINCT uri) - count(DISTINCT uri) FILTER (WHERE http_status IN (200, 201)) AS failed
+FROM upload_log
+"""
+
+UPLOAD_OUTCOMES_SQL = """
+WITH log AS (SELECT DISTINCT * FROM upload_log),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY collection_id, item_id
+                               ORDER BY attempted_at DESC, request_id DESC) AS rn
+  FROM log),
+agg AS (
+  SELECT collection_id, item_id, count(DISTINCT request_id) AS attempts,
+         bool_or(http_status IN (200, 201)) AS any_ok, bool_or(http_status = 409) AS any_conflict
+  FROM log GROUP BY collection_id, item_id)
+SELECT a.collection_id, a.item_id, r.http_status AS last_status, r.reason AS last_reason, a.attempts,
+       CASE WHEN coalesce(a.any_ok, false) THEN 'accepted'
+            WHEN coalesce(a.any_conflict, false) THEN 'duplicate'
+            WHEN r.http_status BETWEEN 400 AND 499 THEN 'rejected'
+            ELSE 'failed' END AS outcome
+FROM agg a JOIN ranked r ON r.collection_id = a.collection_id AND r.item_id = a.item_id AND r.rn = 1
+"""
+
+RETRY_FAILED_UPLOADS_SQL = """
+WITH log AS (SELECT DISTINCT * FROM upload_log),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY collection_id, item_id
+                               ORDER BY attempted_at DESC, request_id DESC) AS rn
+  FROM log),
+agg AS (
+  SELECT collection_id, item_id, max(uri) AS uri,
+         bool_or(http_status IN (200, 201, 409)) AS any_settled
+  FROM log GROUP BY collection_id, item_id),
+latest AS (
+  SELECT uri, arg_max(message IS NOT NULL AND read_error IS NULL, (fetched_at, message)) AS ok
+  FROM bulletins GROUP BY uri)
+SELECT a.collection_id, a.item_id, a.uri, coalesce(l.ok, false) AS available
+FROM agg a JOIN ranked r ON r.collection_id = a.collection_id AND r.item_id = a.item_id AND r.rn = 1
+LEFT JOIN latest l ON l.uri = a.uri
+WHERE NOT coalesce(a.any_settled, false) AND NOT coalesce(r.http_status BETWEEN 400 AND 499, false)
+"""
+
+COLLECTION_EXTENTS_SQL = """
+SELECT collection_id,
+       min(geometry.coordinates[1]) FILTER (WHERE geometry IS NOT NULL) AS west,
+       min(geometry.coordinates[2]) FILTER (WHERE geometry IS NOT NULL) AS south,
+       max(geometry.coordinates[1]) FILTER (WHERE geometry IS NOT NULL) AS east,
+       max(geometry.coordinates[2]) FILTER (WHERE geometry IS NOT NULL) AS north,
+       min(datetime) AS start_datetime, max(datetime) AS end_datetime,
+       count(DISTINCT id) AS item_count
+FROM catalog_items GROUP BY collection_id
+"""
+
+ENSURE_COLLECTIONS_SQL = """
+SELECT id, title, description, license, bbox, start_datetime, end_datetime FROM catalog_collections
+UNION ALL
+SELECT DISTINCT i.collection_id AS id, 'Dropsonde Observations' AS title,
+       'Collection of dropsonde observation reports' AS description, 'CC-BY-4.0' AS license,
+       [-180.0, -90.0, 180.0, 90.0] AS bbox, NULL AS start_datetime, NULL AS end_datetime
+FROM catalog_items i
+WHERE i.collection_id NOT IN (SELECT id FROM catalog_collections)
+"""
+
+ITEM_SEARCH_SQL = """
+WITH latest AS (
+  SELECT collection_id, id, arg_max(datetime, (registered_at, datetime)) AS datetime,
+         arg_max(geometry, (registered_at, datetime)) AS geometry
+  FROM (SELECT DISTINCT * FROM catalog_items WHERE collection_id = 'dropsonde')
+  GROUP BY collection_id, id)
+SELECT collection_id, id, datetime, geometry.coordinates[1] AS longitude,
+       geometry.coordinates[2] AS latitude
+FROM latest
+WHERE geometry IS NOT NULL
+  AND geometry.coordinates[1] BETWEEN -95 AND -80
+  AND geometry.coordinates[2] BETWEEN 20 AND 30
+  AND datetime >= TIMESTAMPTZ '2024-09-01 00:00:00+00'
+  AND datetime < TIMESTAMPTZ '2024-10-01 00:00:00+00'
+"""

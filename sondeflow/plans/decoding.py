@@ -136,3 +136,32 @@ def missing_sections_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("has_mission"),
         F.col("has_remarks"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names) stating
+# what the two scan queries return; the tests compare the Spark jobs with it.
+
+SCAN_MESSAGES_SQL = """
+WITH ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY uri) AS fetch_count,
+         row_number() OVER (PARTITION BY uri ORDER BY fetched_at DESC, message DESC NULLS LAST) AS rn
+  FROM bulletins)
+SELECT uri,
+       CASE WHEN read_error IS NULL AND coalesce(message, '') <> ''
+            THEN replace(replace(message, chr(13) || chr(10), chr(10)), chr(13), chr(10)) END AS message,
+       CASE WHEN read_error IS NULL AND coalesce(message, '') = '' THEN 'empty' ELSE read_error END AS read_error,
+       fetched_at, fetch_count
+FROM ranked WHERE rn = 1
+"""
+
+MESSAGE_TIMES_SQL = """
+WITH latest AS (SELECT DISTINCT uri FROM bulletins),
+named AS (
+  SELECT uri, regexp_replace(regexp_replace(uri, '[?#].*$', ''), '^.*/', '') AS filename FROM latest),
+pieces AS (SELECT uri, filename, string_split(filename, '.') AS p FROM named)
+SELECT uri, filename,
+       CASE WHEN len(p) >= 2 AND regexp_full_match(p[len(p) - 1], '[0-9]{12}')
+            THEN try_strptime(p[len(p) - 1], '%Y%m%d%H%M') END AS message_date,
+       len(p) < 2 AS fatal
+FROM pieces
+"""
