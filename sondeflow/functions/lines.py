@@ -89,37 +89,38 @@ def routed_lines(lines: Column) -> Column:
         lambda x, i: F.when((i >= 2) & x.startswith("XXAA"), F.lit("A"))
         .when((i >= 2) & x.startswith("XXBB"), F.lit("B")),
     )
+    return let(marks, lambda m: F.transform(lines, lambda x, i: _tag(m, x, i)))
 
-    def tag(x: Column, i: Column) -> Column:
-        part = F.try_element_at(
-            F.filter(F.slice(marks, F.lit(1), i + 1), lambda m: m.isNotNull()),
-            F.lit(-1),
-        )
-        return let(part, lambda p: let(tokens(x), lambda t: classify(x, i, p, t)))
-
-    def classify(x: Column, i: Column, part: Column, t: Column) -> Column:
-        n = F.size(t)
-        digits = _all_five_digit(t)
-        kind = (
-            F.when(i == 0, F.lit("serial"))
-            .when(i == 1, F.lit("wmo_header"))
-            .when(x.startswith("XXAA") | x.startswith("XXBB"), F.lit("position"))
-            .when(x.startswith("31313"), F.lit("system"))
-            .when(x.startswith("61616"), F.lit("mission"))
-            .when(x.startswith("62626"), F.lit("remarks"))
-            .when((part == "A") & (n % 3 == 0) & digits, F.lit("mandatory"))
-            .when((part == "A") & x.startswith("88"), F.lit("tropopause"))
-            .when((part == "A") & (x.startswith("77") | x.startswith("66")), F.lit("max_wind"))
-            .when((part == "B") & (n % 2 == 0) & digits, F.lit("sig_temp"))
-            .when((part == "B") & x.startswith("21212"), F.lit("sig_wind"))
-            .otherwise(F.lit("other"))
-        )
-        return F.struct(
-            i.alias("line_no"), x.alias("line"), t.alias("t"),
-            part.alias("part"), kind.alias("kind"),
-        )
-
-    return F.transform(lines, tag)
+
+def _tag(marks: Column, x: Column, i: Column) -> Column:
+    part = F.try_element_at(
+        F.filter(F.slice(marks, F.lit(1), i + 1), lambda m: m.isNotNull()),
+        F.lit(-1),
+    )
+    return let(part, lambda p: let(tokens(x), lambda t: _classify(x, i, p, t)))
+
+
+def _classify(x: Column, i: Column, part: Column, t: Column) -> Column:
+    n = F.size(t)
+    digits = _all_five_digit(t)
+    kind = (
+        F.when(i == 0, F.lit("serial"))
+        .when(i == 1, F.lit("wmo_header"))
+        .when(x.startswith("XXAA") | x.startswith("XXBB"), F.lit("position"))
+        .when(x.startswith("31313"), F.lit("system"))
+        .when(x.startswith("61616"), F.lit("mission"))
+        .when(x.startswith("62626"), F.lit("remarks"))
+        .when((part == "A") & (n % 3 == 0) & digits, F.lit("mandatory"))
+        .when((part == "A") & x.startswith("88"), F.lit("tropopause"))
+        .when((part == "A") & (x.startswith("77") | x.startswith("66")), F.lit("max_wind"))
+        .when((part == "B") & (n % 2 == 0) & digits, F.lit("sig_temp"))
+        .when((part == "B") & x.startswith("21212"), F.lit("sig_wind"))
+        .otherwise(F.lit("other"))
+    )
+    return F.struct(
+        i.alias("line_no"), x.alias("line"), t.alias("t"),
+        part.alias("part"), kind.alias("kind"),
+    )
 
 
 def of_kind(routed: Column, *kinds: str) -> Column:

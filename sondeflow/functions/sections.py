@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .core import is_num, no_neg_zero, sl, to_double, to_int, tokens, trim_ws
+from .core import is_num, let, no_neg_zero, sl, to_double, to_int, tokens, trim_ws
 from .groups import level_pressure, pressure_height, temp_depression, wind
 
 # Code tables of the sounding-system group (31313 section).
@@ -50,41 +50,51 @@ def position(l: Column) -> Column:
     or ``t4[4]`` when that step is reached makes the message fatal.
     """
     t = l["t"]
-    enough = F.size(t) >= 5
     t1, t2, t3, t4 = (F.get(t, i) for i in (1, 2, 3, 4))
-    s_hour, s_id = sl(t1, 2, 4), sl(t1, 4, 5)
-    s_lat, s_q, s_lon = sl(t2, 2), sl(t3, 0, 1), sl(t3, 1)
-    s_ms, s_ula, s_ulo = sl(t4, 0, 3), sl(t4, 3, 4), sl(t4, 4, 5)
-
-    ok1 = enough & is_num(s_hour)
-    short2 = ok1 & (F.length(t1) < 5)
-    ok2 = ok1 & ~short2 & is_num(s_id)
-    ok3 = ok2 & is_num(s_lat)
-    ok4 = ok3 & is_num(s_q)
-    ok5 = ok4 & is_num(s_lon)
-    ok7 = ok5 & is_num(s_ms)
-    short8 = ok7 & (F.length(t4) < 4)
-    ok8 = ok7 & ~short8 & is_num(s_ula)
-    short9 = ok8 & (F.length(t4) < 5)
-    ok9 = ok8 & ~short9 & is_num(s_ulo)
-    fatal = short2 | short8 | short9
-
-    quadrant = to_int(s_q)
-    lat = to_double(s_lat) / F.lit(10.0)
-    lon = to_double(s_lon) / F.lit(10.0)
+    pieces = F.struct(
+        (F.size(t) >= 5).alias("enough"),
+        sl(t1, 2, 4).alias("hour"), sl(t1, 4, 5).alias("ind"), sl(t2, 2).alias("lat"),
+        sl(t3, 0, 1).alias("q"), sl(t3, 1).alias("lon"), sl(t4, 0, 3).alias("ms"),
+        sl(t4, 3, 4).alias("ula"), sl(t4, 4, 5).alias("ulo"),
+        F.length(t1).alias("len1"), F.length(t4).alias("len4"),
+    )
+    return let(pieces, lambda p: let(_position_steps(p), lambda ok: _position_fields(l, p, ok)))
+
+
+def _position_steps(p: Column) -> Column:
+    """Which steps of the position sequence succeed, and whether it stops fatally."""
+    ok1 = p["enough"] & is_num(p["hour"])
+    short2 = ok1 & (p["len1"] < 5)
+    ok2 = ok1 & ~short2 & is_num(p["ind"])
+    ok3 = ok2 & is_num(p["lat"])
+    ok4 = ok3 & is_num(p["q"])
+    ok5 = ok4 & is_num(p["lon"])
+    ok7 = ok5 & is_num(p["ms"])
+    short8 = ok7 & (p["len4"] < 4)
+    ok8 = ok7 & ~short8 & is_num(p["ula"])
+    short9 = ok8 & (p["len4"] < 5)
+    ok9 = ok8 & ~short9 & is_num(p["ulo"])
+    return F.array(ok1, ok2, ok3, ok4, ok5, ok7, ok8, ok9, short2 | short8 | short9)
+
+
+def _position_fields(l: Column, p: Column, ok: Column) -> Column:
+    ok1, ok2, ok3, ok4, ok5, ok7, ok8, ok9, fatal = (ok[i] for i in range(9))
+    quadrant = to_int(p["q"])
+    lat = to_double(p["lat"]) / F.lit(10.0)
+    lon = to_double(p["lon"]) / F.lit(10.0)
     lat_signed = F.when(ok5 & quadrant.isin(3, 5), -lat).otherwise(lat)
     lon_signed = F.when(quadrant.isin(5, 7), -lon).otherwise(lon)
     return F.struct(
         l["line_no"].alias("line_no"),
-        F.when(ok1, to_int(s_hour)).alias("hour"),
-        F.when(ok2, to_int(s_id)).alias("id_indicator"),
+        F.when(ok1, to_int(p["hour"])).alias("hour"),
+        F.when(ok2, to_int(p["ind"])).alias("id_indicator"),
         F.when(ok3, no_neg_zero(lat_signed)).alias("latitude"),
         F.when(ok4, quadrant).alias("quadrant"),
         F.when(ok5, no_neg_zero(lon_signed)).alias("longitude"),
-        F.when(ok7, to_int(s_ms)).alias("marsden_square"),
-        F.when(ok8, to_int(s_ula)).alias("ula"),
-        F.when(ok9, to_int(s_ulo)).alias("ulo"),
-        (enough & ~ok9 & ~fatal).alias("warn"),
+        F.when(ok7, to_int(p["ms"])).alias("marsden_square"),
+        F.when(ok8, to_int(p["ula"])).alias("ula"),
+        F.when(ok9, to_int(p["ulo"])).alias("ulo"),
+        (p["enough"] & ~ok9 & ~fatal).alias("warn"),
         fatal.alias("fatal"),
     )
 
