@@ -146,3 +146,34 @@ def test_convert_messages_to_observations_round_trip(spark, sf001):
     expected = tb.observations(decoding.decoded_messages(spark, sf001)).select(*got.columns)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert os.path.isdir(f"{folder}/run/issues")
+
+
+def test_proximity_components_match_brute_force(spark):
+    import random
+
+    from sondeflow.operators.components import proximity_components
+
+    rng = random.Random(7)
+    # made-up points: dense enough to chain, with ties on cell borders
+    pts = [(f"p{i:03d}", float(rng.randint(0, 80)) / 2, rng.uniform(0, 4), rng.uniform(0, 4)) for i in range(250)]
+    df = spark.createDataFrame(pts, "id string, t double, y double, x double")
+    got = {r["id"]: (r["component"], r["component_size"])
+           for r in proximity_components(df, "id", ["t", "y", "x"], [3.0, 0.6, 0.6]).collect()}
+    parent = {p[0]: p[0] for p in pts}
+
+    def find(a):
+        while parent[a] != a:
+            a = parent[a]
+        return a
+
+    for i, a in enumerate(pts):
+        for b in pts[i + 1:]:
+            if abs(a[1] - b[1]) <= 3.0 and abs(a[2] - b[2]) <= 0.6 and abs(a[3] - b[3]) <= 0.6:
+                ra, rb = find(a[0]), find(b[0])
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for p in pts:
+        groups.setdefault(find(p[0]), []).append(p[0])
+    expected = {m: (min(g), len(g)) for g in groups.values() for m in g}
+    assert got == expected
