@@ -6,8 +6,8 @@ storm), that task holds it all.  These helpers split each group first:
 
 * :func:`number_within_groups` range-partitions on (key, order), so a hot
   key spans many partitions, numbers rows inside each (partition, key)
-  chunk, and adds the row count of the key's earlier chunks, taken from a
-  small per-chunk table.  The previous row of a chunk's first row is the
+  chunk, checkpoints them, and adds the row count of the key's earlier
+  chunks, taken from a small per-chunk table.  The previous row of a chunk's first row is the
   last row of the chunk before it.
 * :func:`top_k_within_groups` ranks inside (key, salt) buckets first, keeps
   k per bucket, and ranks the survivors per key: at most ``k * salts``
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 def number_within_groups(
     df: DataFrame,
@@ -32,11 +34,15 @@ def number_within_groups(
     ``prev_value`` is ``value`` of the previous row of the same key, NULL on
     the first row.  ``order`` must make rows of a key distinct.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunked = df.repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id())
     local = Window.partitionBy("_chunk", *keys).orderBy(*order)
+    # Chunk ids depend on the partition a row landed in, so the numbered rows
+    # are materialized once and both the chunk table and the join read them.
     numbered = chunked.withColumn("_local_no", F.row_number().over(local)).withColumn(
-        "_local_prev", F.lag(value).over(local))
+        "_local_prev", F.lag(value).over(local)).checkpoint()
     chunks = numbered.groupBy("_chunk", *keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by(F.col(value), F.struct(*order)).alias("_last"),

@@ -46,16 +46,28 @@ def read_item_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def write_by_year(df: DataFrame, path: str, time_col: str) -> bool:
     """Write ``df`` as Parquet partitioned by the year of ``time_col``.
 
-    Returns False, writing nothing, when ``df`` has no rows.  The emptiness
-    test reads at most one row.
+    The input is computed once: it is written, and when the write produced
+    no partition (no rows), the folder this call just created is removed, so
+    nothing is left behind.  Returns whether any rows were written.
     """
-    if df.isEmpty():
-        return False
+    spark = df.sparkSession
+    fs, hpath = _hadoop_fs(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
     df.withColumn("year", F.year(time_col)).write.mode("errorifexists").partitionBy("year").parquet(path)
-    return True
+    written = any(status.getPath().getName().startswith("year=") for status in fs.listStatus(hpath))
+    if not written:
+        fs.delete(hpath, True)
+    return written
 
 
 def write_table(df: DataFrame, path: str) -> None:
