@@ -16,7 +16,7 @@ from ..operators import tables as tb
 from ..operators.decode import decode_messages, issue_rows
 from ..operators.items import DEFAULT_COLLECTION, build_items, item_table
 from ..session import tables_path, work_dir
-from ..sinks.files import read_item_json, write_by_year, write_item_json, write_table
+from ..sinks.files import read_item_json, write_by_year, write_item_json, write_item_parquet, write_table
 from ..sources import index_pages, item_docs
 from ..sources.bulletins import read_bulletins, scan_messages
 
@@ -130,9 +130,7 @@ def _ingest(
     items = build_items(decoded, collection).join(
         status.filter(F.col("outcome") == "accepted").select("uri"), "uri", "left_semi")
     write_item_json(items, f"{run}/items_json")
-    flat = item_table(items)
-    if not flat.isEmpty():
-        flat.write.mode("errorifexists").partitionBy("year").parquet(f"{run}/items_parquet")
+    write_item_parquet(item_table(items), f"{run}/items_parquet")
     added = cat.catalog_rows(items.withColumn("outcome", F.lit("accepted")))
     write_table(catalog.select(*cat.CATALOG_COLUMNS).unionByName(added), f"{run}/catalog")
     wanted = spark.createDataFrame([(collection,)], "collection_id string")

@@ -59,16 +59,27 @@ def write_by_year(df: DataFrame, path: str, time_col: str) -> bool:
     no partition (no rows), the folder this call just created is removed, so
     nothing is left behind.  Returns whether any rows were written.
     """
+    return write_partitioned(df.withColumn("year", F.year(time_col)), path, "year")
+
+
+def write_partitioned(df: DataFrame, path: str, column: str) -> bool:
+    """Write ``df`` as Parquet partitioned by ``column``; write nothing when it has no rows."""
     spark = df.sparkSession
     fs, hpath = _hadoop_fs(spark, path)
     if fs.exists(hpath):
         raise FileExistsError(path)
-    df.withColumn("year", F.year(time_col)).write.mode("errorifexists").partitionBy("year").parquet(path)
-    written = any(status.getPath().getName().startswith("year=") for status in fs.listStatus(hpath))
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    written = any(status.getPath().getName().startswith(f"{column}=") for status in fs.listStatus(hpath))
     if not written:
         fs.delete(hpath, True)
     return written
 
 
+def write_item_parquet(table: DataFrame, path: str) -> bool:
+    """Save the flat item table (``items.item_table``) as Parquet by year; nothing when empty."""
+    return write_partitioned(table, path, "year")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
+

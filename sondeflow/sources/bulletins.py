@@ -58,3 +58,21 @@ def clean_messages(latest: DataFrame) -> DataFrame:
 def scan_messages(bulletins: DataFrame) -> DataFrame:
     """Validate fetched bulletins into a clean messages table, one row per uri."""
     return clean_messages(latest_fetches(bulletins))
+
+
+def read_message_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """Bulletin files of a folder as fetch rows: ``uri, message, read_error, fetched_at``.
+
+    Each file is read whole as bytes; text that is not valid UTF-8 becomes a
+    read error instead of being silently replaced.  ``file:/x`` paths are
+    written ``file:///x``; ``fetched_at`` is the file's modification time.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    valid = F.is_valid_utf8(F.col("content"))
+    uri = F.regexp_replace(F.col("path"), r"^file:/(?!/)", "file:///")
+    return files.select(
+        uri.alias("uri"),
+        F.when(valid, F.col("content").cast("string")).alias("message"),
+        F.when(~valid, F.lit("invalid UTF-8")).alias("read_error"),
+        F.col("modificationTime").alias("fetched_at"),
+    )

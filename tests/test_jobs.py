@@ -177,3 +177,39 @@ def test_proximity_components_match_brute_force(spark):
         groups.setdefault(find(p[0]), []).append(p[0])
     expected = {m: (min(g), len(g)) for g in groups.values() for m in g}
     assert got == expected
+
+
+def test_message_files_round_trip(spark):
+    from sondeflow.sources.bulletins import read_message_files
+
+    folder = tempfile.mkdtemp(prefix="files-")
+    # made-up bulletin files: one good, one with CRLF endings, one not UTF-8
+    with open(f"{folder}/REPNT3-KNHC.202401232347.txt", "w") as fh:
+        fh.write("000\nUZNT13 KNHC 232347\nXXAA 73231 99263 70899 08169\n")
+    with open(f"{folder}/REPNT3-KWBC.202401232350.txt", "w", newline="") as fh:
+        fh.write("001\r\nUZNT13 KWBC 232350\r\n")
+    with open(f"{folder}/REPNT3-KBIX.202401232355.txt", "wb") as fh:
+        fh.write(b"\xff\xfe\x00")
+    rows = {r["uri"].rsplit("/", 1)[1]: r for r in read_message_files(spark, folder, "*.txt").collect()}
+    assert all(r["uri"].startswith("file:///") for r in rows.values())
+    assert rows["REPNT3-KBIX.202401232355.txt"]["read_error"] == "invalid UTF-8"
+    decoded = decode_messages(read_message_files(spark, folder, "*.txt"))
+    heads = {r["uri"].rsplit("/", 1)[1]: r["icao_originator"] for r in tb.bulletin_headers(decoded).collect()}
+    assert heads == {"REPNT3-KNHC.202401232347.txt": "KNHC", "REPNT3-KWBC.202401232350.txt": "KWBC"}
+
+
+def test_item_files_round_trip(spark, sf001):
+    from sondeflow.sources.item_docs import read_item_files, valid_items
+
+    folder = tempfile.mkdtemp(prefix="docs-")
+    docs = spark.read.parquet(os.path.join(sf001, "item_docs.parquet")).limit(40).collect()
+    for i, r in enumerate(docs):
+        with open(f"{folder}/doc{i:03d}.json", "w", encoding="utf-8") as fh:
+            fh.write(r["content"])
+    with open(f"{folder}/notes.txt", "w") as fh:
+        fh.write("not an item")
+    read = read_item_files(spark, folder)
+    assert read.count() == len(docs)
+    expected = {r["content"]: None for r in docs}
+    assert {r["content"] for r in read.collect()} == set(expected)
+    assert valid_items(read).count() == len(docs)
