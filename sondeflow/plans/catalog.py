@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators.items import DEFAULT_COLLECTION, build_items
-from ..session import tables_path
+from ..session import tables_path, use_utc
 from ..sources import index_pages, item_docs
 from ..sources.bulletins import latest_fetches, read_bulletins
 from .decoding import decoded_messages
@@ -20,6 +20,7 @@ SEARCH_END = "2024-10-01 00:00:00"
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    use_utc(spark)
     return spark.read.parquet(tables_path(tables_dir, name))
 
 

@@ -15,7 +15,7 @@ from ..operators import catalog as cat
 from ..operators import tables as tb
 from ..operators.decode import decode_messages, issue_rows
 from ..operators.items import DEFAULT_COLLECTION, build_items, item_table
-from ..session import tables_path, work_dir
+from ..session import tables_path, use_utc, work_dir
 from ..sinks.files import read_item_json, write_by_year, write_item_json, write_item_parquet, write_table
 from ..sources import index_pages, item_docs
 from ..sources.bulletins import read_bulletins, scan_messages
@@ -29,6 +29,7 @@ SUCCESS_STATUSES = (200, 409)
 
 
 def _run_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    use_utc(spark)
     return output_dir.rstrip("/") if output_dir else work_dir(spark, name)
 
 

@@ -8,7 +8,6 @@ only when the setting is unset.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,4 +57,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def tables_path(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet")
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Make the session compute dates, hours and formatted times in UTC.
+
+    Archive times (file names, item ids, fetch times) are UTC; Spark formats
+    and truncates timestamps in the session time zone, so the query layer
+    pins it to UTC when it is set to anything else.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lines import normalize_newlines
+from ..session import use_utc
 
 BULLETIN_COLUMNS = ["uri", "message", "read_error", "fetched_at"]
 
 
 def read_bulletins(spark: SparkSession, path: str) -> DataFrame:
+    """The bulletin fetch table at ``path``; the session computes times in UTC."""
+    use_utc(spark)
     return spark.read.parquet(path).select(*BULLETIN_COLUMNS)
 
 
