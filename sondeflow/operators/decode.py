@@ -87,10 +87,12 @@ SIG_TEMP_FIELDS = ["level_number", "pressure_mb", "temperature_c", "dew_point_de
 SIG_WIND_FIELDS = ["level_number", "pressure_mb", "wind_direction_deg", "wind_speed_kt"]
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, fallback_time: str | None = None) -> DataFrame:
     """Decode every message of a ``uri, message, read_error`` table.
 
     Extra input columns (``fetched_at``, ``fetch_count``) are carried along.
+    A file name with a dot but no valid time gives a NULL ``message_date``
+    (and a warning), or ``fallback_time`` (a UTC timestamp text) when given.
     """
     extra = [c for c in messages.columns if c not in ("uri", "message", "read_error")]
     readable = _readable(F.col("message"), F.col("read_error"))
@@ -145,7 +147,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "uri", "message", "read_error", *extra, "readable", "routed", "rem_lines",
         F.col("ft.filename").alias("filename"),
         F.col("ft.has_dot").alias("has_dot"),
-        F.col("ft.message_date").alias("message_date"),
+        (F.coalesce(F.col("ft.message_date"), F.to_timestamp(F.lit(fallback_time)))
+         if fallback_time else F.col("ft.message_date")).alias("message_date"),
+        F.col("ft.message_date").isNull().alias("undated_name"),
         F.struct(
             F.get(F.col("lines0"), 0).alias("sonde_serial"),
             F.when(has_hdr, F.get(line1, 0)).alias("wmo_header"),
@@ -227,7 +231,7 @@ def issue_rows(decoded: DataFrame) -> Column:
     missing Part A position (no item geometry).
     """
     warn = F.struct(F.lit(None).cast("int").alias("line_no"), F.lit("x").alias("stage"))
-    time_w = F.when(F.col("message_date").isNull(),
+    time_w = F.when(F.col("undated_name"),
                     F.array(warn.withField("stage", F.lit("time"))))
     item_w = F.when(F.col("pos_a.latitude").isNull() | F.col("pos_a.longitude").isNull(),
                     F.array(warn.withField("stage", F.lit("item"))))

@@ -17,6 +17,7 @@ from ..operators.decode import decode_messages, issue_rows
 from ..operators.items import DEFAULT_COLLECTION, build_items, item_table
 from ..session import tables_path, use_utc, work_dir
 from ..sinks.files import read_item_json, write_by_year, write_item_json, write_item_parquet, write_table
+from ..sinks.stac_api import publish_items
 from ..sources import index_pages, item_docs
 from ..sources.bulletins import read_bulletins, scan_messages
 
@@ -149,11 +150,15 @@ def parse_recon_archive(
     tables_dir: str,
     collection: str = DEFAULT_COLLECTION,
     output_dir: str | None = None,
+    api_base_url: str | None = None,
+    transport=None,
 ) -> DataFrame:
     """Whole archive job: index links, latest fetches, decode, items, catalog, saved outputs.
 
     A bulletin is in scope when an index page links to its uri or it was read
-    from a ``file:`` uri.  Returns one outcome row per in-scope uri.
+    from a ``file:`` uri.  Returns one outcome row per in-scope uri.  With
+    ``api_base_url``, the accepted items are also published to that STAC API
+    (through ``transport`` when given) and the answers saved as ``published``.
     """
     run = _run_dir(spark, output_dir, "parse-recon")
     pages = spark.read.parquet(tables_path(tables_dir, "index_pages"))
@@ -165,6 +170,13 @@ def parse_recon_archive(
     catalog = spark.read.parquet(tables_path(tables_dir, "catalog_items"))
     collections = spark.read.parquet(tables_path(tables_dir, "catalog_collections"))
     status = _ingest(spark, in_scope, catalog, collections, collection, run)
+    if api_base_url:
+        decoded = spark.read.parquet(f"{run}/decoded")
+        accepted = build_items(decoded, collection).join(
+            status.filter(F.col("outcome") == "accepted").select("uri"), "uri", "left_semi")
+        answers = (publish_items(accepted, api_base_url, transport) if transport
+                   else publish_items(accepted, api_base_url))
+        write_table(answers, f"{run}/published")
     return status.select("uri", "item_id", "collection_id", "outcome")
 
 

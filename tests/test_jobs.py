@@ -213,3 +213,35 @@ def test_item_files_round_trip(spark, sf001):
     expected = {r["content"]: None for r in docs}
     assert {r["content"] for r in read.collect()} == set(expected)
     assert valid_items(read).count() == len(docs)
+
+
+def test_archive_ingest_publishes_accepted_items(spark, sf001):
+    calls = []
+
+    # made-up server: every collection exists, every item is created
+    def transport(method, url, body):
+        return (200, "OK") if method == "GET" else (201, "Created")
+
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    status = pipelines.parse_recon_archive(spark, sf001, output_dir=f"{folder}/run",
+                                           api_base_url="https://stac.invalid", transport=transport)
+    accepted = status.filter(F.col("outcome") == "accepted").count()
+    published = spark.read.parquet(f"{folder}/run/published")
+    assert published.count() == accepted > 0
+    assert published.filter(F.col("outcome") != "accepted").count() == 0
+    assert not calls
+
+
+def test_fallback_time_dates_undated_names(spark):
+    rows = [("https://h/a/latest.txt", "000\nUZNT13 KNHC 010000", None)]
+    df = spark.createDataFrame(rows, "uri string, message string, read_error string")
+    d = decode_messages(df, fallback_time="2024-09-10 12:00:00")
+    item = it_items(d)
+    assert item == ["UZNT13-KNHC-2024-09-10T12-00-00Z-dropsonde"]
+    assert [r["stage"] for r in tb.decode_issues(d).collect()] == ["time", "item"]
+
+
+def it_items(d):
+    from sondeflow.operators.items import stac_items
+
+    return [r["id"] for r in stac_items(d).collect()]
