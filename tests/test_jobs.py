@@ -245,3 +245,58 @@ def it_items(d):
     from sondeflow.operators.items import stac_items
 
     return [r["id"] for r in stac_items(d).collect()]
+
+
+def _python_links(url, html):
+    from html.parser import HTMLParser
+    from urllib.parse import urljoin
+
+    found = []
+
+    class Anchors(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            if tag == "a":
+                for name, value in attrs:
+                    if name == "href" and value is not None:
+                        found.append(value)
+
+    Anchors(convert_charrefs=False).feed(html)
+    return [urljoin(url, h) for h in found if h.endswith(".txt")]
+
+
+def test_archive_links_match_html_parser(spark, sf001):
+    from sondeflow.plans.catalog import archive_links
+
+    pages = spark.read.parquet(os.path.join(sf001, "index_pages.parquet")).collect()
+    got = {}
+    for r in archive_links(spark, sf001).collect():
+        got.setdefault((r["url"], r["fetched_at"]), []).append((r["link_pos"], r["link"]))
+    for p in pages:
+        links = [link for _, link in sorted(got.get((p["url"], p["fetched_at"]), []))]
+        assert links == _python_links(p["url"], p["html"]), p["url"]
+
+
+def test_item_docs_match_strict_json(spark, sf001):
+    import json
+
+    from sondeflow.plans.catalog import scan_item_docs
+
+    def strict(text):
+        def reject(constant):
+            raise ValueError(constant)
+        return json.loads(text, parse_constant=reject)
+
+    got = {r["path"]: r for r in scan_item_docs(spark, sf001).collect()}
+    for row in spark.read.parquet(os.path.join(sf001, "item_docs.parquet")).collect():
+        try:
+            doc, ok = strict(row["content"]), True
+        except ValueError:
+            doc, ok = None, False
+        r = got[row["path"]]
+        assert r["parsed"] == ok
+        if ok and isinstance(doc, dict):
+            assert r["doc_type"] == (doc.get("type") if isinstance(doc.get("type"), str) else None)
+            assert r["item_id"] == (doc.get("id") if isinstance(doc.get("id"), str) else None)
+            assert r["has_properties"] == ("properties" in doc)
+            geometry = doc.get("geometry")
+            assert r["has_coordinates"] == (isinstance(geometry, dict) and "coordinates" in geometry)
