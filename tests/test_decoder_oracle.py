@@ -1,0 +1,103 @@
+"""The Spark decode of every bulletin (sf0.01 and the dirty sample) against the plain-Python oracle."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from oracle_decoder import Fatal, decode
+from sondeflow.operators import tables as tb
+from sondeflow.plans.decoding import decoded_messages
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def decoded(request, spark, data_dir):
+    return decoded_messages(spark, os.path.join(data_dir, request.param)).cache()
+
+
+@pytest.fixture(scope="module")
+def expected(decoded):
+    out = {}
+    for r in decoded.select("uri", "message", "readable", "has_dot").collect():
+        if not (r["readable"] and r["has_dot"]):
+            continue
+        try:
+            out[r["uri"]] = decode(r["message"])
+        except Fatal:
+            out[r["uri"]] = None
+    return out
+
+
+def test_fatal_messages(decoded, expected):
+    got = {r["uri"] for r in decoded.filter(F.col("readable") & F.col("has_dot") & F.col("fatal")).collect()}
+    assert got == {u for u, v in expected.items() if v is None}
+
+
+def test_levels(decoded, expected):
+    mand, temp, wind = {}, {}, {}
+    for r in tb.mandatory_levels(decoded).orderBy("uri", "level_pos").collect():
+        mand.setdefault(r["uri"], []).append(tuple(r)[2:])
+    for r in tb.significant_temp_levels(decoded).orderBy("uri", "level_pos").collect():
+        temp.setdefault(r["uri"], []).append(tuple(r)[2:])
+    for r in tb.significant_wind_levels(decoded).orderBy("uri", "level_pos").collect():
+        wind.setdefault(r["uri"], []).append(tuple(r)[2:])
+    for uri, v in expected.items():
+        if v is None:
+            continue
+        assert mand.get(uri, []) == v["mandatory"], uri
+        assert temp.get(uri, []) == v["sig_temp"], uri
+        assert wind.get(uri, []) == v["sig_wind"], uri
+
+
+def test_tropopause_and_max_wind(decoded, expected):
+    trop = {r["uri"]: ("not_observed" if r["not_observed"] else tuple(r)[2:])
+            for r in tb.tropopause_levels(decoded).collect()}
+    maxw = {r["uri"]: ("not_observed" if r["not_observed"] else tuple(r)[2:])
+            for r in tb.max_wind_levels(decoded).collect()}
+    for uri, v in expected.items():
+        if v is not None:
+            assert trop.get(uri) == v["tropopause"], uri
+            assert maxw.get(uri) == v["max_wind"], uri
+
+
+def test_positions_system_mission(decoded, expected):
+    pos = {(r["uri"], r["part"]): {k: r[k] for k in r.asDict() if k not in ("uri", "part") and r[k] is not None}
+           for r in tb.launch_positions(decoded).collect()}
+    system = {r["uri"]: [r["solar_ir_correction"], r["radiosonde_system_used"], r["tracking_technique_status"],
+                         r["launch_time_indicator"], r["launch_hour_utc"], r["launch_minute_utc"]]
+              for r in tb.sounding_systems(decoded).collect()}
+    mission = {r["uri"]: {k: r[k] for k in r.asDict() if k not in ("uri", "mission_info") and r[k] is not None}
+               for r in tb.mission_info(decoded).collect()}
+    for uri, v in expected.items():
+        if v is None:
+            continue
+        for part in ("A", "B"):
+            assert ((uri, part) in pos) == v["has"][part], uri
+            if v["has"][part]:
+                assert pos[(uri, part)] == v["pos"][part], uri
+        assert system.get(uri) == v["system"], uri
+        assert mission.get(uri) == v["mission"], uri
+
+
+def test_remarks(decoded, expected):
+    pts = {(r["uri"], r["kind"]): {k: r[k] for k in r.asDict() if k not in ("uri", "kind") and r[k] is not None}
+           for r in tb.release_splash_points(decoded).collect()}
+    aev = {r["uri"]: tuple(r)[1:] for r in tb.aircraft_eye_fixes(decoded).collect()}
+    mbl = {r["uri"]: tuple(r)[1:] for r in tb.boundary_layer_winds(decoded).collect()}
+    dlm = {r["uri"]: tuple(r)[1:] for r in tb.dlm_winds(decoded).collect()}
+    wl = {r["uri"]: tuple(r)[1:] for r in tb.wind_level_remarks(decoded).collect()}
+    eye = {r["uri"]: tuple(r)[1:] for r in tb.eyewall_remarks(decoded).collect()}
+    initial = {r["uri"]: r["initial_description"]
+               for r in tb.report_summary(tb.decode_reports(decoded)).collect()}
+    for uri, v in expected.items():
+        if v is None:
+            continue
+        rem = v["remarks"]
+        for k in ("rel", "spg"):
+            assert pts.get((uri, k)) == rem.get(k), (uri, k)
+        assert aev.get(uri) == rem.get("aev"), uri
+        assert mbl.get(uri) == rem.get("mbl_wnd"), uri
+        assert dlm.get(uri) == rem.get("dlm_wnd"), uri
+        assert wl.get(uri) == rem.get("wl"), uri
+        assert eye.get(uri) == rem.get("eyewall"), uri
+        assert initial.get(uri) == (" ".join(v["initial"]) or None), uri
