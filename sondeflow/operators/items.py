@@ -145,7 +145,7 @@ def stac_items(decoded: DataFrame, collection: str = DEFAULT_COLLECTION) -> Data
     return build_items(decoded, collection).drop("properties_json")
 
 
-def item_document(items: DataFrame) -> Column:
+def item_document() -> Column:
     """The STAC JSON text of an item row of :func:`build_items`.
 
     ``geometry`` is written as null when missing; properties keep their own

@@ -24,7 +24,7 @@ ITEM_JSON_SCHEMA = (
 def item_documents(items: DataFrame) -> DataFrame:
     """``file_key, uri, document``: one JSON document per file key, the greatest uri winning."""
     docs = items.select(file_key(F.col("id")).alias("file_key"), "uri",
-                        item_document(items).alias("document"))
+                        item_document().alias("document"))
     return docs.groupBy("file_key").agg(
         F.max_by(F.struct("uri", "document"), F.col("uri")).alias("w")
     ).select("file_key", "w.uri", "w.document")

@@ -82,6 +82,6 @@ def _publish_partition(api: str, transport: Transport):
 def publish_items(items: DataFrame, api_base_url: str, transport: Transport = http_transport) -> DataFrame:
     """POST every item of :func:`sondeflow.operators.items.build_items` output; one status row each."""
     api = api_base_url.rstrip("/")
-    docs = items.select("uri", "collection_id", "id", item_document(items).alias("document"))
+    docs = items.select("uri", "collection_id", "id", item_document().alias("document"))
     return docs.mapInPandas(_publish_partition(api, transport), STATUS_SCHEMA).withColumn(
         "http_status", F.col("http_status").cast("int"))
