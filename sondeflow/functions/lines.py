@@ -78,8 +78,9 @@ def file_time(uri: Column) -> Column:
     )
 
 
-def _all_five_digit(t: Column) -> Column:
-    return F.forall(t, lambda g: g.rlike(r"^[0-9]{5}$"))
+def _all_five_digit(line: Column) -> Column:
+    """The trimmed line is whitespace-separated groups of exactly five ASCII digits."""
+    return line.rlike(r"(?U)^[0-9]{5}(\s+[0-9]{5})*$")
 
 
 def routed_lines(lines: Column) -> Column:
@@ -89,20 +90,22 @@ def routed_lines(lines: Column) -> Column:
         lambda x, i: F.when((i >= 2) & x.startswith("XXAA"), F.lit("A"))
         .when((i >= 2) & x.startswith("XXBB"), F.lit("B")),
     )
-    return let(marks, lambda m: F.transform(lines, lambda x, i: _tag(m, x, i)))
+    # Active part of each line: the latest mark so far, carried forward once per message.
+    parts = F.aggregate(
+        marks,
+        F.array().cast("array<string>"),
+        lambda acc, m: F.concat(acc, F.array(F.coalesce(m, F.try_element_at(acc, F.lit(-1))))),
+    )
+    return let(parts, lambda p: F.transform(lines, lambda x, i: _tag(p, x, i)))
 
 
-def _tag(marks: Column, x: Column, i: Column) -> Column:
-    part = F.try_element_at(
-        F.filter(F.slice(marks, F.lit(1), i + 1), lambda m: m.isNotNull()),
-        F.lit(-1),
-    )
-    return let(part, lambda p: let(tokens(x), lambda t: _classify(x, i, p, t)))
+def _tag(parts: Column, x: Column, i: Column) -> Column:
+    return let(tokens(x), lambda t: _classify(x, i, F.get(parts, i), t))
 
 
 def _classify(x: Column, i: Column, part: Column, t: Column) -> Column:
     n = F.size(t)
-    digits = _all_five_digit(t)
+    digits = _all_five_digit(x)
     kind = (
         F.when(i == 0, F.lit("serial"))
         .when(i == 1, F.lit("wmo_header"))
