@@ -117,6 +117,11 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tb.observations(decoded_messages(spark, tables_dir))
 
 
+def item_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat item table: one column per item property, plus id and GeoJSON geometry text."""
+    return it.item_table(it.build_items(decoded_messages(spark, tables_dir)))
+
+
 def item_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return it.item_properties(decoded_messages(spark, tables_dir))
 
