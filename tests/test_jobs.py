@@ -300,3 +300,31 @@ def test_item_docs_match_strict_json(spark, sf001):
             assert r["has_properties"] == ("properties" in doc)
             geometry = doc.get("geometry")
             assert r["has_coordinates"] == (isinstance(geometry, dict) and "coordinates" in geometry)
+
+
+def test_approximate_queries_within_bounds(spark, sf001):
+    from sondeflow.plans import analytics
+
+    items = batch_items(spark, sf001)
+    exact = {r["day"]: r["n"] for r in items.groupBy(F.to_date("datetime").alias("day")).agg(
+        F.count_distinct("id").alias("n")).collect()}
+    for r in analytics.approx_distinct_items_per_day(spark, sf001).collect():
+        n = exact[r["day"]]
+        if n < 100:
+            assert r["approx_ids"] == n
+        else:
+            assert abs(r["approx_ids"] - n) <= 0.05 * n
+
+    levels = tb.mandatory_levels(decoding.decoded_messages(spark, sf001)).filter(
+        F.col("pressure_mb").isNotNull() & F.col("wind_speed_kt").isNotNull())
+    speeds = {}
+    for r in levels.select("pressure_mb", "wind_speed_kt").collect():
+        speeds.setdefault(r["pressure_mb"], []).append(r["wind_speed_kt"])
+    for r in analytics.approx_wind_speed_quantiles(spark, sf001).collect():
+        values = sorted(speeds[r["pressure_mb"]])
+        n = len(values)
+        assert r["n"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"])):
+            lo = sum(1 for v in values if v < got)
+            hi = sum(1 for v in values if v <= got)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1
