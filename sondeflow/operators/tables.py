@@ -178,7 +178,7 @@ def decode_reports(decoded: DataFrame) -> DataFrame:
         header.alias("header"),
         F.col("mandatory").alias("part_a_mandatory_levels"),
         F.col("tropopause").alias("part_a_tropopause"),
-        F.col("max_wind").alias("part_a_max_wind"),
+        _nested_max_wind(F.col("max_wind")).alias("part_a_max_wind"),
         F.col("system").alias("part_a_sounding_system"),
         F.col("sig_temp").alias("part_b_significant_temp_humidity"),
         F.col("sig_wind").alias("part_b_significant_wind"),
@@ -189,6 +189,16 @@ def decode_reports(decoded: DataFrame) -> DataFrame:
 _POS = ["hour", "id_indicator", "latitude", "quadrant", "longitude", "marsden_square", "ula", "ulo"]
 
 
+def _nested_max_wind(mw):
+    """Maximum wind with its shear as a nested ``vertical_wind_shear`` struct (NULL without shear)."""
+    shear = F.when(mw["shear_below_kt"].isNotNull() | mw["shear_above_kt"].isNotNull(), F.struct(
+        mw["shear_below_kt"].alias("below_max_wind_kt"), mw["shear_above_kt"].alias("above_max_wind_kt")))
+    return F.when(mw.isNotNull(), F.struct(
+        mw["not_observed"].alias("not_observed"), mw["indicator"].alias("indicator"),
+        mw["pressure_mb"].alias("pressure_mb"), mw["wind_direction_deg"].alias("wind_direction_deg"),
+        mw["wind_speed_kt"].alias("wind_speed_kt"), shear.alias("vertical_wind_shear")))
+
+
 def _drop_bad(c, key: str):
     return c.dropFields("bad") if key in ("rel", "spg", "aev") else c
 
