@@ -11,7 +11,11 @@ neighbouring cells are adjacent when some cross pair is linked:
 * for neighbours that differ in one dimension only, the other dimensions
   are always close, so comparing the cells' extremes in that dimension
   (a per-cell min/max aggregate) is exact;
-* for diagonal neighbours, candidate pairs of the two cells are tested.
+* for neighbours diagonal in two dimensions, only each cell's skyline
+  toward the other can hold the closest pair, so only skyline points are
+  paired (see :func:`_skyline_edges`);
+* for neighbours across a corner in three dimensions, candidate pairs of
+  the two cells are tested.
 
 Components of the cell graph come from iterated min-label propagation with
 pointer jumping; each round is checkpointed into the shared work folder, so
@@ -22,7 +26,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -50,8 +54,10 @@ def _offset_key(dims: list[str], off: tuple[int, ...]) -> Column:
 def cell_graph(points: DataFrame, id_col: str, dims: list[str], widths: list[float]) -> tuple[DataFrame, DataFrame]:
     """(``point_cells(id, *dims, cell)``, ``edges(a, b)``) of the cell graph."""
     cells = [F.floor(F.col(k) / F.lit(w)).cast("bigint").alias(f"c_{k}") for k, w in zip(dims, widths)]
+    ensure_checkpoint_dir(points.sparkSession)
     p = points.select(id_col, *dims, *cells)
-    p = p.withColumn("cell", _cell_key([F.col(f"c_{k}") for k in dims]))
+    # Materialized once: the cell table feeds every neighbour test below.
+    p = p.withColumn("cell", _cell_key([F.col(f"c_{k}") for k in dims])).checkpoint()
     stats = p.groupBy("cell", *[f"c_{k}" for k in dims]).agg(
         *[F.min(k).alias(f"min_{k}") for k in dims], *[F.max(k).alias(f"max_{k}") for k in dims])
 
@@ -77,12 +83,16 @@ def cell_graph(points: DataFrame, id_col: str, dims: list[str], widths: list[flo
     face_edges = face.filter(within).select(F.col("cell").alias("a"), F.col("nb").alias("b"))
 
     edges = face_edges
-    if diagonal:
-        # Diagonal neighbours: test the candidate pairs of the two cells.
+    two = [o for o in diagonal if sum(1 for x in o if x) == 2]
+    corner = [o for o in diagonal if sum(1 for x in o if x) > 2]
+    if two:
+        edges = edges.unionByName(_skyline_edges(p, id_col, dims, widths, two))
+    if corner:
+        # Neighbours across a corner in three or more dimensions: test candidate pairs.
         src = p.select(
             F.col(id_col).alias("src"), F.col("cell").alias("a"),
             *[F.col(k).alias(f"s_{k}") for k in dims],
-            F.explode(F.array(*[_offset_key(dims, o) for o in diagonal])).alias("b"),
+            F.explode(F.array(*[_offset_key(dims, o) for o in corner])).alias("b"),
         )
         dst = p.select(F.col("cell").alias("b"), *[F.col(k).alias(f"d_{k}") for k in dims])
         close = F.lit(True)
@@ -93,6 +103,53 @@ def cell_graph(points: DataFrame, id_col: str, dims: list[str], widths: list[flo
     return p.select(id_col, *dims, "cell"), edges
 
 
+def _skyline_edges(p: DataFrame, id_col: str, dims: list[str], widths: list[float],
+                   offsets: list[tuple[int, ...]], salts: int = 16) -> DataFrame:
+    """Edges between cells that are diagonal neighbours in exactly two dimensions.
+
+    Toward a neighbour in direction ``s`` (two non-zero signs), a point of a
+    cell that another point of the same cell dominates (at least as far
+    along ``s`` in both dimensions) cannot link to anything the dominating
+    point does not link to, and the third dimension, if any, is always
+    close.  So only each cell's skyline toward ``s`` and the neighbour's
+    skyline toward ``-s`` are paired.  Skylines come from a running maximum
+    in two salted stages, so a crowded cell is split before it is sorted.
+    """
+    directions = sorted({o for o in offsets} | {tuple(-x for x in o) for o in offsets})
+    index = {d: i for i, d in enumerate(directions)}
+
+    def keys(d: tuple[int, ...]) -> Column:
+        k1, k2 = [k for k, x in zip(dims, d) if x]
+        s1, s2 = [x for x in d if x]
+        return F.struct(F.lit(index[d]).alias("dir"), (F.col(k1) * F.lit(float(s1))).alias("u"),
+                        (F.col(k2) * F.lit(float(s2))).alias("v"), _offset_key(dims, d).alias("target"))
+
+    rows = p.select(id_col, "cell", *dims, *[f"c_{k}" for k in dims],
+                    F.explode(F.array(*[keys(d) for d in directions])).alias("k"))
+    rows = rows.select(id_col, "cell", *dims, "k.*",
+                       F.pmod(F.xxhash64(F.col(id_col)), F.lit(salts)).alias("salt"))
+
+    def skyline(df: DataFrame, group: list[str]) -> DataFrame:
+        w = Window.partitionBy(*group).orderBy(F.desc("u"), F.desc("v"), F.asc(id_col))
+        best = F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        return df.withColumn("_best", best).filter(F.col("_best").isNull() | (F.col("v") > F.col("_best"))).drop("_best")
+
+    sky = skyline(skyline(rows, ["cell", "dir", "salt"]), ["cell", "dir"]).checkpoint()
+    edges = None
+    for o in offsets:
+        back = tuple(-x for x in o)
+        src = sky.filter(F.col("dir") == index[o]).select(
+            F.col("cell").alias("a"), F.col("target").alias("b"), *[F.col(k).alias(f"s_{k}") for k in dims])
+        dst = sky.filter(F.col("dir") == index[back]).select(
+            F.col("cell").alias("b"), *[F.col(k).alias(f"d_{k}") for k in dims])
+        close = F.lit(True)
+        for k, w in zip(dims, widths):
+            close = close & (F.abs(F.col(f"s_{k}") - F.col(f"d_{k}")) <= F.lit(w))
+        found = src.join(dst, "b").filter(close).select("a", "b").distinct()
+        edges = found if edges is None else edges.unionByName(found)
+    return edges
+
+
 def component_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertex, label``: the smallest vertex of each connected component.
 
@@ -123,7 +180,6 @@ def component_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def proximity_components(points: DataFrame, id_col: str, dims: list[str], widths: list[float]) -> DataFrame:
     """``id, *dims, component, component_size``; ``component`` is the smallest id of the component."""
     point_cells, edges = cell_graph(points, id_col, dims, widths)
-    point_cells = point_cells.checkpoint()
     vertices = point_cells.select(F.col("cell").alias("vertex")).distinct()
     labels = component_labels(vertices, edges)
     tagged = point_cells.join(labels.withColumnRenamed("vertex", "cell"), "cell")

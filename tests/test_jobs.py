@@ -328,3 +328,33 @@ def test_approximate_queries_within_bounds(spark, sf001):
             lo = sum(1 for v in values if v < got)
             hi = sum(1 for v in values if v <= got)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1
+
+
+def test_proximity_components_2d_match_brute_force(spark):
+    import random
+
+    from sondeflow.operators.components import proximity_components
+
+    rng = random.Random(11)
+    # made-up positions: clumps and stragglers, some on exact cell borders
+    pts = [(f"q{i:03d}", round(rng.uniform(0, 6), 1), round(rng.uniform(0, 6), 1)) for i in range(300)]
+    df = spark.createDataFrame(pts, "id string, y double, x double")
+    got = {r["id"]: (r["component"], r["component_size"])
+           for r in proximity_components(df, "id", ["y", "x"], [0.5, 0.5]).collect()}
+    parent = {p[0]: p[0] for p in pts}
+
+    def find(a):
+        while parent[a] != a:
+            a = parent[a]
+        return a
+
+    for i, a in enumerate(pts):
+        for b in pts[i + 1:]:
+            if abs(a[1] - b[1]) <= 0.5 and abs(a[2] - b[2]) <= 0.5:
+                ra, rb = find(a[0]), find(b[0])
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for p in pts:
+        groups.setdefault(find(p[0]), []).append(p[0])
+    assert got == {m: (min(g), len(g)) for g in groups.values() for m in g}
