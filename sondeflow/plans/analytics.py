@@ -275,3 +275,31 @@ def approx_top_storms(spark: SparkSession, tables_dir: str, k: int = TOP_STORMS)
     r = keep_rows(_reports(spark, tables_dir), F.col("storm_name").isNotNull())
     counts = r.groupBy("storm_name").agg(F.count(F.lit(1)).alias("approx_drops"))
     return counts.orderBy(F.desc("approx_drops"), F.asc("storm_name")).limit(k)
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names) for the
+# late-fetch report; the tests compare the Spark job with it.
+
+LATE_FETCH_REPORT_SQL = r"""
+WITH first AS (
+  SELECT uri, arg_min(message, (fetched_at, message)) AS message, min(fetched_at) AS fetched_at
+  FROM bulletins WHERE message IS NOT NULL GROUP BY uri),
+named AS (
+  SELECT *, string_split(regexp_replace(regexp_replace(uri, '[?#].*$', ''), '^.*/', ''), '.') AS p
+  FROM first),
+timed AS (
+  SELECT *, CASE WHEN len(p) >= 2 AND regexp_full_match(p[len(p) - 1], '[0-9]{12}')
+                 THEN try_strptime(p[len(p) - 1], '%Y%m%d%H%M') END AS message_date
+  FROM named),
+lined AS (
+  SELECT *, list_filter(
+           list_transform(string_split(replace(replace(message, chr(13) || chr(10), chr(10)), chr(13), chr(10)), chr(10)),
+                          lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+           lambda x: x <> '') AS ls
+  FROM timed WHERE message_date IS NOT NULL)
+SELECT (regexp_split_to_array(ls[2], '\s+'))[2] AS originator, CAST(message_date AS DATE) AS day,
+       count(*) AS n_messages,
+       count(*) FILTER (WHERE epoch(fetched_at) - epoch(message_date) > 86400) AS n_late,
+       CAST(max(floor((epoch(fetched_at) - epoch(message_date)) / 60)) AS BIGINT) AS max_delay_minutes
+FROM lined GROUP BY 1, 2
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from sondeflow.plans import catalog, decoding
+from sondeflow.plans import analytics, catalog, decoding
 
 TABLES = ["bulletins", "index_pages", "item_docs", "catalog_items", "catalog_collections", "upload_log"]
 
@@ -20,6 +20,7 @@ CASES = [
     ("item_search", catalog.item_search, catalog.ITEM_SEARCH_SQL),
     ("scan_messages", decoding.scan_messages_table, decoding.SCAN_MESSAGES_SQL),
     ("message_times", decoding.message_times, decoding.MESSAGE_TIMES_SQL),
+    ("late_fetch_report", analytics.late_fetch_report, analytics.LATE_FETCH_REPORT_SQL),
 ]
 
 
