@@ -17,9 +17,7 @@ neighbouring cells are adjacent when some cross pair is linked:
 * for neighbours across a corner in three dimensions, candidate pairs of
   the two cells are tested.
 
-Components of the cell graph come from iterated min-label propagation with
-pointer jumping; each round is checkpointed into the shared work folder, so
-the lineage stays short and a lost executor costs one round.
+Components of the cell graph come from :mod:`.graph`.
 """
 
 from __future__ import annotations
@@ -30,8 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 200
+from .graph import connected_components
 
 
 def _forward_offsets(d: int) -> list[tuple[int, ...]]:
@@ -150,38 +147,14 @@ def _skyline_edges(p: DataFrame, id_col: str, dims: list[str], widths: list[floa
     return edges
 
 
-def component_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``vertex, label``: the smallest vertex of each connected component.
-
-    Min-label propagation over both edge directions, then pointer jumping
-    (a label takes its own label's label), repeated until nothing changes.
-    """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.distinct().checkpoint()
-    labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
-        sent = both.join(labels.withColumnRenamed("vertex", "b"), "b").select(
-            F.col("a").alias("vertex"), "label")
-        spread = labels.unionByName(sent).groupBy("vertex").agg(F.min("label").alias("label"))
-        jumped = spread.join(
-            spread.select(F.col("vertex").alias("label"), F.col("label").alias("root")), "label", "left"
-        ).select("vertex", F.least("label", F.coalesce("root", "label")).alias("label"))
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-
-
 def proximity_components(points: DataFrame, id_col: str, dims: list[str], widths: list[float]) -> DataFrame:
     """``id, *dims, component, component_size``; ``component`` is the smallest id of the component."""
     point_cells, edges = cell_graph(points, id_col, dims, widths)
-    vertices = point_cells.select(F.col("cell").alias("vertex")).distinct()
-    labels = component_labels(vertices, edges)
-    tagged = point_cells.join(labels.withColumnRenamed("vertex", "cell"), "cell")
-    per = tagged.groupBy("label").agg(F.min(id_col).alias("component"), F.count(F.lit(1)).alias("component_size"))
-    return tagged.join(per, "label").select(id_col, *dims, "component", "component_size")
+    labels = connected_components(edges).select(F.col("vertex").alias("cell"), F.col("component").alias("label"))
+    # Sizes and names come from one row per cell, so a component that holds
+    # most points is never gathered: points are joined by cell only.
+    cells = point_cells.groupBy("cell").agg(F.min(id_col).alias("low"), F.count(F.lit(1)).alias("n"))
+    cells = cells.join(labels, "cell", "left").withColumn("label", F.coalesce("label", "cell"))
+    per = cells.groupBy("label").agg(F.min("low").alias("component"), F.sum("n").alias("component_size"))
+    named = cells.join(per, "label").select("cell", "component", "component_size")
+    return point_cells.join(named, "cell").select(id_col, *dims, "component", "component_size")

@@ -8,10 +8,11 @@ only when the setting is unset.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -38,12 +39,21 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's shared work folder, creating a local one only if unset."""
+    """The session's shared work folder; a local session without one gets a temporary folder.
+
+    A cluster session without the setting is refused: executors could not
+    read what others write to their own disks.
+    """
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(
+            f"spark.checkpoint.dir is not set; on a cluster ({master}) it must name a folder that "
+            "the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="sondeflow-ckpt-")
     spark.conf.set(CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
@@ -56,6 +66,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/sondeflow-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and return the stored table.
+
+    Later jobs read the files instead of recomputing the plan, so results
+    that depend on a task's run are fixed and a lost executor costs no replay.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def tables_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
