@@ -6,7 +6,7 @@ storm), that task holds it all.  These helpers split each group first:
 
 * :func:`number_within_groups` range-partitions on (key, order), so a hot
   key spans many partitions, numbers rows inside each (partition, key)
-  chunk, checkpoints them, and adds the row count of the key's earlier
+  chunk, stores them, and adds the row count of the key's earlier
   chunks, taken from a small per-chunk table.  The previous row of a chunk's first row is the
   last row of the chunk before it.
 * :func:`top_k_within_groups` ranks inside (key, salt) buckets first, keeps
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import materialize
 
 
 def number_within_groups(
@@ -29,20 +29,22 @@ def number_within_groups(
     value: str,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``row_no`` (from 1, by ``order`` within ``keys``) and ``prev_value``.
+    """Add ``row_no`` (long, from 1, by ``order`` within ``keys``) and ``prev_value``.
 
     ``prev_value`` is ``value`` of the previous row of the same key, NULL on
-    the first row.  ``order`` must make rows of a key distinct.
+    the first row.  ``order`` should make rows of a key distinct; tied rows
+    are numbered in any order.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    # Range partitioning reads its input twice, once to choose the ranges.
+    df = materialize(df, "unnumbered")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunked = df.repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id())
     local = Window.partitionBy("_chunk", *keys).orderBy(*order)
     # Chunk ids depend on the partition a row landed in, so the numbered rows
     # are materialized once and both the chunk table and the join read them.
-    numbered = chunked.withColumn("_local_no", F.row_number().over(local)).withColumn(
-        "_local_prev", F.lag(value).over(local)).checkpoint()
+    numbered = materialize(chunked.withColumn("_local_no", F.row_number().over(local)).withColumn(
+        "_local_prev", F.lag(value).over(local)), "numbered")
     chunks = numbered.groupBy("_chunk", *keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by(F.col(value), F.struct(*order)).alias("_last"),
@@ -57,7 +59,7 @@ def number_within_groups(
     joined = numbered.join(offsets, ["_chunk", *keys], "inner")
     return joined.select(
         *df.columns,
-        (F.col("_offset") + F.col("_local_no")).cast("int").alias("row_no"),
+        (F.col("_offset") + F.col("_local_no")).alias("row_no"),
         F.when(F.col("_local_no") == 1, F.col("_chunk_prev")).otherwise(F.col("_local_prev")).alias("prev_value"),
     )
 

@@ -103,7 +103,7 @@ def mission_drop_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
                                ["message_date", "uri"], "message_date")
     gap = F.floor((F.unix_seconds("message_date") - F.unix_seconds("prev_value")) / 60).cast("bigint")
     return seq.select("uri", "aircraft_identifier", "flight_mission_id", "message_date",
-                      F.col("row_no").alias("drop_no"), gap.alias("gap_minutes"))
+                      F.col("row_no").cast("int").alias("drop_no"), gap.alias("gap_minutes"))
 
 
 def _placed(day: Column, hour: Column, minute: Column, ref: Column) -> Column:
