@@ -14,9 +14,9 @@
    paired with the member that meets most other texts (the text the others
    were copied from, if there is one).  Links are confirmed on the full
    shingle sets and joined into components.
-5. Members that are still apart from others of their bucket are compared by
-   signature, in blocks of bounded size, and the close pairs are confirmed in
-   the same way.  Links inside a component are never enumerated.
+5. Members that are still apart from others of their bucket are compared
+   within tasks, in blocks of bounded size: by signature first, then by their
+   sets.  Links inside a component are never enumerated.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ SHINGLE_WORDS = 5
 PLACES = 128
 BANDS, ROWS = 21, 6
 #: Members of one bucket that one task compares with as many others.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2048
 #: Share of equal signature places below which a pair at the threshold is not expected (4 deviations).
 SLACK = 0.13
 
@@ -107,19 +107,32 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row += len(sets)
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the two shingle sets of each pair by the sizes of both and of their intersection."""
-    for batch in batches:
-        sizes = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = sorted((np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), key=len)
-            at = np.searchsorted(y, x)
-            at[at == len(y)] = 0
-            sizes.append((len(x), len(y), int((y[at] == x).sum())))
-        low, high, both = zip(*sizes) if sizes else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), *(pa.array(v, pa.int64()) for v in (low, high, both))],
-            ["a", "b", "n_low", "n_high", "n_both"])
+def _shared(x: np.ndarray, y: np.ndarray) -> int:
+    """Size of the intersection of two sorted sets."""
+    if len(x) > len(y):
+        x, y = y, x
+    at = np.searchsorted(y, x)
+    at[at == len(y)] = 0
+    return int((y[at] == x).sum())
+
+
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = _shared(x, y)
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _links(percent: int):
+    """Keep the pairs whose two shingle sets are alike."""
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = [_alike(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair), percent)
+                     for pair in zip(batch.column(2), batch.column(3))]
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    return links
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -129,31 +142,38 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sized = pairs.join(sides[0].select("a", "n_a"), "a").join(sides[1].select("b", "n_b"), "b")
     fitting = sized.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b")
     both = fitting.distinct().join(sides[0].drop("n_a"), "a").join(sides[1].drop("n_b"), "b")
-    counted = both.select("a", "b", "s_a", "s_b").mapInArrow(
-        _common, "a long, b long, n_low long, n_high long, n_both long")
-    return counted.filter(100 * F.col("n_both") >= percent * (F.col("n_low") + F.col("n_high") - F.col("n_both"))
-                          ).select("a", "b")
+    return both.select("a", "b", "s_a", "s_b").mapInArrow(_links(percent), "a long, b long")
 
 
 def _close_pairs(percent: int):
+    """Links between members of different components within one pair of blocks.
+
+    Signatures pick the likely pairs and full shingle sets decide.  Members
+    that a link has joined are not compared again, so a task returns fewer
+    links than it has members.
+    """
     least = int(PLACES * (percent / 100 - SLACK))
 
     def compare(group):
         rows = np.frombuffer(b"".join(group["places"]), np.uint8).reshape(-1, PLACES)
-        ids, parts, sides = group["doc_id"].to_numpy(), group["component"].to_numpy(), group["side"].to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
+        ids, parts, sides = (group[c].to_numpy(copy=True) for c in ("doc_id", "component", "side"))
         found = []
         for i in np.flatnonzero(sides != 2):
-            others = np.flatnonzero((sides != 1) & (parts != parts[i]))
-            near = others[(rows[others] == rows[i]).sum(axis=1) >= least]
-            found += [(min(ids[i], k), max(ids[i], k)) for k in ids[near]]
-        return type(group)(sorted(set(found)), columns=["a", "b"]).astype("int64")
+            near = (sides != 1) & (parts != parts[i])
+            near[near] = (rows[near] == rows[i]).sum(axis=1) >= least
+            for k in np.flatnonzero(near):
+                if parts[k] != parts[i] and _alike(sets[i], sets[k], percent):
+                    found.append((ids[i], ids[k]))
+                    parts[parts == parts[k]] = parts[i]
+        return type(group)(found, columns=["a", "b"]).astype("int64")
 
     return compare
 
 
-def _open_pairs(members: DataFrame, leaders: DataFrame, components: DataFrame, sketches: DataFrame,
-                percent: int) -> DataFrame:
-    """Pairs of bucket members in different components whose signatures are close.
+def _open_links(members: DataFrame, leaders: DataFrame, components: DataFrame, sketches: DataFrame,
+                sets: DataFrame, percent: int) -> DataFrame:
+    """Links between bucket members that are still in different components.
 
     A bucket with more than ``BLOCK_ROWS`` open members is cut into blocks and
     each pair of blocks is compared by its own task.
@@ -170,7 +190,7 @@ def _open_pairs(members: DataFrame, leaders: DataFrame, components: DataFrame, s
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "key", "doc_id", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
         F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"))
-    rows = rows.join(sketches.select("doc_id", "places").dropDuplicates(["doc_id"]), "doc_id")
+    rows = rows.join(sketches.select("doc_id", "places").dropDuplicates(["doc_id"]), "doc_id").join(sets, "doc_id")
     return rows.groupBy("key", "x", "y").applyInPandas(_close_pairs(percent), "a long, b long").distinct()
 
 
@@ -203,11 +223,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     spokes = members.join(leaders, "key").filter(F.col("doc_id") != F.col("leader")).select(
         F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
-    sets = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+    # The list of candidates grows with the corpus, so it is never broadcast.
+    candidates = members.select("doc_id").distinct().hint("merge")
+    sets = materialize(texts.join(candidates, "doc_id", "left_semi").mapInArrow(
         _full_sets, "doc_id long, shingles binary"), "shingle-sets")
     links = materialize(_confirm(spokes, sets, percent), "links")
     components = connected_components(links)
-    more = materialize(_confirm(_open_pairs(members, leaders, components, sketches, percent), sets, percent), "links")
+    more = materialize(_open_links(members, leaders, components, sketches, sets, percent), "links")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
 
