@@ -158,18 +158,20 @@ def repeated_windows(docs: DataFrame, scanned: DataFrame, first_ids: DataFrame)
     shards = max(1, round(recurring.count() / SHARD_PHRASES))
     shard = F.pmod(F.xxhash64("home"), F.lit(shards)).cast("int").alias("shard")
     routes = materialize(picks.join(recurring, "phrase").select("doc_id", shard).distinct(), "routes")
-    texts = materialize(docs.join(routes.select("doc_id").distinct(), "doc_id", "left_semi"), "passage-texts")
+    # Lists of documents and phrases grow with the corpus, so none of them is broadcast.
+    texts = materialize(docs.join(routes.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"),
+                        "passage-texts")
 
     # The phrases of one home document are bounded by its length.
     homes = recurring.groupBy("home").agg(F.collect_list("phrase").alias("wanted")).join(
-        texts, F.col("home") == texts.doc_id)
+        texts.hint("merge"), F.col("home") == texts.doc_id)
     phrases = materialize(homes.select(shard, "text", "wanted").mapInArrow(_phrase_words, "shard int, phrase binary"),
                           "phrase-words")
     sizes = routes.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / TASK_DOCS).cast("int").alias("parts"))
     patterns = phrases.join(sizes, "shard").select(
         "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "phrase",
         F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"))
-    streamed = routes.join(sizes, "shard").join(texts, "doc_id").select(
+    streamed = routes.join(sizes, "shard").join(texts.hint("merge"), "doc_id").select(
         "shard", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"),
         F.lit(None).cast("binary").alias("phrase"), "doc_id", "text")
     dealt = patterns.unionByName(streamed).repartition("shard", "part").sortWithinPartitions(
