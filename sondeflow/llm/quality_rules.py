@@ -131,7 +131,9 @@ WITH w AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w
     FROM documents
 ), windows AS (
-    SELECT doc_id, i, w[i:i + 2] AS t FROM (SELECT doc_id, w, unnest(range(1, len(w) - 1)) AS i FROM w)
+    SELECT doc_id, unnest(list_transform(range(1, len(w) - 1),
+                          lambda i: {'i': i, 't': w[i] || ' ' || w[i + 1] || ' ' || w[i + 2]}), recursive := true)
+    FROM w
 ), repeated AS (
     SELECT doc_id, i, count(*) OVER (PARTITION BY doc_id, t) AS n FROM windows
 ), covered AS (
