@@ -232,8 +232,8 @@ def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("read_error") == "empty", F.lit("empty"))
         .when(F.col("read_error").isNotNull(), F.lit("read"))
         .when(F.col("fatal_stage") == "time", F.lit("no_file_time"))
-        .when(F.col("fatal_stage") == "position", F.lit("short_position"))
-        .when(F.col("fatal_stage") == "remarks", F.lit("bad_coordinate"))
+        .when(F.col("fatal_pos_line").isNotNull(), F.lit("short_position"))
+        .otherwise(F.lit("bad_coordinate"))
     )
     q = keep_rows(d, F.col("fatal"))
     return q.select(

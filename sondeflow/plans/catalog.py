@@ -69,8 +69,9 @@ def upload_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retry_failed_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = latest_fetches(read_bulletins(spark, tables_path(tables_dir, "bulletins")))
-    return cat.retry_failed_uploads(_read(spark, tables_dir, "upload_log"), latest)
+    log = _read(spark, tables_dir, "upload_log")
+    bulletins = read_bulletins(spark, tables_path(tables_dir, "bulletins"))
+    return cat.retry_failed_uploads(log, latest_fetches(bulletins.join(log.select("uri").distinct(), "uri", "left_semi")))
 
 
 def batch_items(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_COLLECTION) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.catalog import NEW_COLLECTION_DESCRIPTION, NEW_COLLECTION_LICENSE, NEW_COLLECTION_TITLE, WORLD_BBOX
 from ..operators.items import item_document
+from ..session import materialize
 
 Transport = Callable[[str, str, str | None], tuple[int, str]]
 STATUS_SCHEMA = "uri string, collection_id string, id string, http_status int, reason string, outcome string"
@@ -80,8 +81,11 @@ def _publish_partition(api: str, transport: Transport):
 
 
 def publish_items(items: DataFrame, api_base_url: str, transport: Transport = http_transport) -> DataFrame:
-    """POST every item of :func:`sondeflow.operators.items.build_items` output; one status row each."""
+    """POST every item of :func:`sondeflow.operators.items.build_items` output; one status row each.
+
+    The answers are stored at once, so reading the result again sends nothing.
+    """
     api = api_base_url.rstrip("/")
     docs = items.select("uri", "collection_id", "id", item_document().alias("document"))
-    return docs.mapInPandas(_publish_partition(api, transport), STATUS_SCHEMA).withColumn(
-        "http_status", F.col("http_status").cast("int"))
+    answers = docs.mapInPandas(_publish_partition(api, transport), STATUS_SCHEMA)
+    return materialize(answers.withColumn("http_status", F.col("http_status").cast("int")), "upload-answers")

@@ -30,8 +30,8 @@ def latest_fetches(bulletins: DataFrame) -> DataFrame:
     counts every row of the uri, exact repeats included.  The aggregation is
     partial (map-side) before the shuffle on ``uri``.
     """
-    order = F.struct("fetched_at", "message")
-    best = F.max_by(F.struct("message", "read_error", "fetched_at"), order)
+    # One struct is both order and result, so the text crosses the shuffle once.
+    best = F.max(F.struct("fetched_at", "message", "read_error"))
     return (
         bulletins.groupBy("uri")
         .agg(best.alias("w"), F.count(F.lit(1)).alias("fetch_count"))
