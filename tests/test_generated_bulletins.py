@@ -104,7 +104,7 @@ def test_short_position_is_the_reason_before_a_bad_coordinate(spark, tmp_path):
     """A made-up bulletin with both faults, the bad coordinate first."""
     from sondeflow.plans.analytics import quarantine_messages
 
-    text = "000\nUZNT13 KNHC 232347\nXXAA 73231 99263 70899 08169\n62626 REL 1.2.3N 89.9W 2312\nXXBB 7 9 7 0"
+    text = "000\nUZNT13 KNHC 232347\nXXAA 73231 99263 70899 08169\n62626 REL 1.2.3N 89.9W 2312\nXXBB 7323 99263 70899 08169"
     spark.sql("SELECT TIMESTAMP '2024-01-23 23:50:00' AS fetched_at").selectExpr(
         "'https://h/r/REPNT3-KNHC.202401232347.txt' AS uri", f"'{text}' AS message", "CAST(NULL AS string) AS read_error",
         "fetched_at").write.parquet(str(tmp_path / "bulletins.parquet"))
