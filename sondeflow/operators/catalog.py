@@ -40,11 +40,16 @@ def new_collection_rows(ids: DataFrame) -> DataFrame:
     )
 
 
-def ensure_collections(wanted_ids: DataFrame, collections: DataFrame) -> DataFrame:
-    """All of ``collections`` plus a default row for every wanted id it lacks (exact match)."""
+def missing_collections(wanted_ids: DataFrame, collections: DataFrame) -> DataFrame:
+    """A default row for every wanted id that ``collections`` lacks (exact match)."""
     missing = wanted_ids.select(F.col("collection_id").alias("id")).distinct().join(
         collections.select("id"), "id", "left_anti")
-    return collections.select(*COLLECTION_COLUMNS).unionByName(new_collection_rows(missing))
+    return new_collection_rows(missing)
+
+
+def ensure_collections(wanted_ids: DataFrame, collections: DataFrame) -> DataFrame:
+    """All of ``collections`` plus the missing ones."""
+    return collections.select(*COLLECTION_COLUMNS).unionByName(missing_collections(wanted_ids, collections))
 
 
 def coordinates(geometry: Column) -> tuple[Column, Column]:

@@ -16,7 +16,14 @@ from ..operators import tables as tb
 from ..operators.decode import decode_messages, issue_rows
 from ..operators.items import DEFAULT_COLLECTION, build_items, item_table
 from ..session import tables_path, use_utc, work_dir
-from ..sinks.files import read_item_json, write_by_year, write_item_json, write_item_parquet, write_table
+from ..sinks.files import (
+    path_exists,
+    read_item_json,
+    write_by_year,
+    write_item_json,
+    write_item_parquet,
+    write_table,
+)
 from ..sinks.stac_api import publish_items
 from ..sources import index_pages, item_docs
 from ..sources.bulletins import read_bulletins, scan_messages
@@ -116,15 +123,45 @@ def _outcomes(decoded: DataFrame, registered: DataFrame, collection: str) -> Dat
     )
 
 
+def _known(spark: SparkSession, tables_dir: str, state: str, name: str) -> DataFrame:
+    """A table of ``tables_dir`` with the rows that earlier runs added in the state folder."""
+    given = spark.read.parquet(tables_path(tables_dir, name))
+    if not path_exists(spark, f"{state}/{name}"):
+        return given
+    return given.unionByName(spark.read.parquet(f"{state}/{name}"), allowMissingColumns=True)
+
+
+def _record(spark: SparkSession, run: str, state: str, collection: str, collections: DataFrame,
+            settled: DataFrame) -> None:
+    """Append a run's accepted items, missing collection and upload log to the state folder.
+
+    ``settled`` has ``uri, collection_id, item_id, outcome``.  The log comes
+    last: a run that stops before it is repeated, and finds its items registered.
+    """
+    def append(rows: DataFrame, name: str) -> None:
+        rows.write.mode("append").parquet(f"{state}/{name}")
+
+    wanted = spark.createDataFrame([(collection,)], "collection_id string")
+    append(cat.missing_collections(wanted, collections), "catalog_collections")
+    accepted = settled.filter(F.col("outcome") == "accepted").select("uri", "outcome")
+    items = build_items(spark.read.parquet(f"{run}/decoded"), collection)
+    append(cat.catalog_rows(items.join(accepted, "uri")), "catalog_items")
+    created = F.col("outcome") == "accepted"
+    append(settled.filter(F.col("outcome").isin("accepted", "duplicate")).select(
+        F.shiftrightunsigned(F.xxhash64(F.lit(run), "uri"), 1).alias("request_id"),
+        F.current_timestamp().alias("attempted_at"), "uri", "collection_id", "item_id",
+        F.when(created, 200).otherwise(409).alias("http_status"),
+        F.when(created, "OK").otherwise("Conflict").alias("reason")), "upload_log")
+
+
 def _ingest(
     spark: SparkSession,
     messages: DataFrame,
     catalog: DataFrame,
-    collections: DataFrame,
     collection: str,
     run: str,
 ) -> DataFrame:
-    """Decode, decide outcomes, and write items, catalog, collections, issues and summary."""
+    """Decode, decide outcomes, and write items, issues and summary."""
     decoded = stage_decoded(spark, messages, f"{run}/decoded")
     outcomes = _outcomes(decoded, cat.registered_ids(catalog, collection), collection)
     write_table(outcomes, f"{run}/status")
@@ -133,10 +170,6 @@ def _ingest(
         status.filter(F.col("outcome") == "accepted").select("uri"), "uri", "left_semi")
     write_item_json(items, f"{run}/items_json")
     write_item_parquet(item_table(items), f"{run}/items_parquet")
-    added = cat.catalog_rows(items.withColumn("outcome", F.lit("accepted")))
-    write_table(catalog.select(*cat.CATALOG_COLUMNS).unionByName(added), f"{run}/catalog")
-    wanted = spark.createDataFrame([(collection,)], "collection_id string")
-    write_table(cat.ensure_collections(wanted, collections), f"{run}/collections")
     issues = decoded.select("uri", F.inline("issues"))
     write_table(issues, f"{run}/issues")
     summary = status.agg(F.count(F.lit(1)).alias("attempted"),
@@ -152,24 +185,32 @@ def parse_recon_archive(
     output_dir: str | None = None,
     api_base_url: str | None = None,
     transport=None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Whole archive job: index links, latest fetches, decode, items, catalog, saved outputs.
 
     A bulletin is in scope when an index page links to its uri or it was read
     from a ``file:`` uri.  Returns one outcome row per in-scope uri.  With
     ``api_base_url``, the accepted items are also published to that STAC API
-    (through ``transport`` when given) and the answers saved as ``published``.
+    (through ``transport`` when given) and the answers saved as ``published``;
+    only items that the API has taken count as registered.
+
+    ``state_dir`` keeps what runs add to the catalog, the collections and the
+    upload log; runs that share it see each other's items.  ``output_dir`` holds
+    the files of one run and must be new.
     """
     run = _run_dir(spark, output_dir, "parse-recon")
+    state = (state_dir or f"{run}/state").rstrip("/")
     pages = spark.read.parquet(tables_path(tables_dir, "index_pages"))
-    links = index_pages.archive_links(pages).select(F.col("link").alias("uri")).distinct()
+    links = index_pages.archive_links(pages).select(
+        F.col("link").alias("uri"), F.lit(True).alias("listed")).distinct()
     messages = scan_messages(read_bulletins(spark, tables_path(tables_dir, "bulletins")))
-    listed = messages.join(links, "uri", "left_semi")
-    local = messages.filter(F.col("uri").startswith("file:"))
-    in_scope = listed.unionByName(local).dropDuplicates(["uri"])
-    catalog = spark.read.parquet(tables_path(tables_dir, "catalog_items"))
-    collections = spark.read.parquet(tables_path(tables_dir, "catalog_collections"))
-    status = _ingest(spark, in_scope, catalog, collections, collection, run)
+    in_scope = messages.join(links, "uri", "left").filter(
+        F.col("listed").isNotNull() | F.col("uri").startswith("file:")).drop("listed")
+    catalog = _known(spark, tables_dir, state, "catalog_items")
+    collections = _known(spark, tables_dir, state, "catalog_collections")
+    status = _ingest(spark, in_scope, catalog, collection, run)
+    settled = status
     if api_base_url:
         decoded = spark.read.parquet(f"{run}/decoded")
         accepted = build_items(decoded, collection).join(
@@ -177,6 +218,9 @@ def parse_recon_archive(
         answers = (publish_items(accepted, api_base_url, transport) if transport
                    else publish_items(accepted, api_base_url))
         write_table(answers, f"{run}/published")
+        refused = spark.read.parquet(f"{run}/published").filter(F.col("outcome").isin("failed", "rejected"))
+        settled = status.join(refused.select("uri"), "uri", "left_anti")
+    _record(spark, run, state, collection, collections, settled)
     return status.select("uri", "item_id", "collection_id", "outcome")
 
 
@@ -185,31 +229,29 @@ def ingest_resume_after_stop(
     tables_dir: str,
     collection: str = DEFAULT_COLLECTION,
     output_dir: str | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Resume an ingest: only bulletins without a settled upload are handled.
 
     A uri is settled when the upload log has a 200 or 409 for it in the
     collection, or the catalog already holds an item with it as source
-    asset.  The run writes its outcomes as upload-log rows (200 for
-    accepted, 409 for duplicate), so a further restart skips them too.
+    asset.  The run adds its items and its upload-log rows (200 for accepted,
+    409 for duplicate) to ``state_dir``, so a further restart that names the
+    same folder skips them too.  ``output_dir`` holds the files of one run and
+    must be new.
     """
     run = _run_dir(spark, output_dir, "resume")
-    log = spark.read.parquet(tables_path(tables_dir, "upload_log"))
-    catalog = spark.read.parquet(tables_path(tables_dir, "catalog_items"))
+    state = (state_dir or f"{run}/state").rstrip("/")
+    log = _known(spark, tables_dir, state, "upload_log")
+    catalog = _known(spark, tables_dir, state, "catalog_items")
     settled = log.filter(
         (F.col("collection_id") == collection) & F.col("http_status").isin(*SUCCESS_STATUSES)
     ).select("uri").unionByName(catalog.select(F.col("asset_href").alias("uri")))
     messages = scan_messages(read_bulletins(spark, tables_path(tables_dir, "bulletins")))
     pending = messages.join(settled, "uri", "left_anti")
-    collections = spark.read.parquet(tables_path(tables_dir, "catalog_collections"))
-    status = _ingest(spark, pending, catalog, collections, collection, run)
-    record = status.filter(F.col("outcome").isin("accepted", "duplicate")).select(
-        F.lit(None).cast("bigint").alias("request_id"), F.current_timestamp().alias("attempted_at"),
-        "uri", "collection_id", F.col("item_id"),
-        F.when(F.col("outcome") == "accepted", F.lit(200)).otherwise(F.lit(409)).alias("http_status"),
-        F.when(F.col("outcome") == "accepted", F.lit("OK")).otherwise(F.lit("Conflict")).alias("reason"),
-    )
-    write_table(record, f"{run}/upload_log")
+    collections = _known(spark, tables_dir, state, "catalog_collections")
+    status = _ingest(spark, pending, catalog, collection, run)
+    _record(spark, run, state, collection, collections, status)
     return status.select("uri", "item_id", "outcome")
 
 

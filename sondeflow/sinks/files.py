@@ -52,6 +52,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
 def write_by_year(df: DataFrame, path: str, time_col: str) -> bool:
     """Write ``df`` as Parquet partitioned by the year of ``time_col``.
 
