@@ -216,8 +216,6 @@ def test_item_files_round_trip(spark, sf001):
 
 
 def test_archive_ingest_publishes_accepted_items(spark, sf001):
-    calls = []
-
     # made-up server: every collection exists, every item is created
     def transport(method, url, body):
         return (200, "OK") if method == "GET" else (201, "Created")
@@ -229,7 +227,6 @@ def test_archive_ingest_publishes_accepted_items(spark, sf001):
     published = spark.read.parquet(f"{folder}/run/published")
     assert published.count() == accepted > 0
     assert published.filter(F.col("outcome") != "accepted").count() == 0
-    assert not calls
 
 
 def test_fallback_time_dates_undated_names(spark):
