@@ -78,6 +78,10 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _digest(shingles: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row = 0
@@ -89,8 +93,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(row, len(sets)),
                 pa.array(sizes),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                         pa.binary()),
+                pa.array([_digest(s) for s in sets], pa.binary()),
                 pa.array([k if n else None for k, n in zip(keys, sizes)], pa.list_(pa.int64())),
                 pa.array([p.tobytes() if n else None for p, n in zip(low, sizes)], pa.binary()),
             ], ["doc_id", "n_shingles", "digest", "bands", "places"])
@@ -102,8 +105,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = 0
         for sets in _sets(batch.column(1)):
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(row, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["doc_id", "shingles"])
+                batch.column(0).slice(row, len(sets)), pa.array([_digest(s) for s in sets], pa.binary()),
+                pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "digest", "shingles"])
             row += len(sets)
 
 
@@ -148,22 +151,35 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _close_pairs(percent: int):
     """Links between members of different components within one pair of blocks.
 
-    Signatures pick the likely pairs and full shingle sets decide.  Members
-    that a link has joined are not compared again, so a task returns fewer
-    links than it has members.
+    Signatures pick the likely pairs and full shingle sets decide.  Two members
+    may meet in several buckets and are compared in that of their first common
+    band.  Members that a link has joined are not compared again, so a task
+    returns fewer links than it has members.
     """
     least = int(PLACES * (percent / 100 - SLACK))
 
     def compare(group):
         rows = np.frombuffer(b"".join(group["places"]), np.uint8).reshape(-1, PLACES)
-        sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
+        bands, key = np.stack(group["bands"].to_list()), group["key"].iloc[0]
         ids, parts, sides = (group[c].to_numpy(copy=True) for c in ("doc_id", "component", "side"))
+        sizes = np.array([len(x) // 8 for x in group["shingles"]])
+        shingles, numbers = np.unique(np.frombuffer(b"".join(group["shingles"]), np.uint64), return_inverse=True)
+        sets = np.split(numbers.astype(np.int32), np.cumsum(sizes)[:-1])
+        marked = np.zeros(len(shingles), bool)
+        later = np.arange(len(ids))
         found = []
         for i in np.flatnonzero(sides != 2):
-            near = (sides != 1) & (parts != parts[i])
-            near[near] = (rows[near] == rows[i]).sum(axis=1) >= least
-            for k in np.flatnonzero(near):
-                if parts[k] != parts[i] and _alike(sets[i], sets[k], percent):
+            near = np.flatnonzero((sides != 1) & (parts != parts[i]) & ((sides != 0) | (later > i)))
+            near = near[(rows[near] == rows[i]).sum(axis=1) >= least]
+            near = near[bands[i][(bands[near] == bands[i]).argmax(axis=1)] == key]
+            if not len(near):
+                continue
+            marked[sets[i]] = True
+            ends = np.cumsum(sizes[near])
+            both = np.add.reduceat(marked[np.concatenate([sets[k] for k in near])], ends - sizes[near], dtype=np.int64)
+            marked[sets[i]] = False
+            for k in near[100 * both >= percent * (sizes[i] + sizes[near] - both)]:
+                if parts[k] != parts[i]:
                     found.append((ids[i], ids[k]))
                     parts[parts == parts[k]] = parts[i]
         return type(group)(found, columns=["a", "b"]).astype("int64")
@@ -190,7 +206,8 @@ def _open_links(members: DataFrame, leaders: DataFrame, components: DataFrame, s
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "key", "doc_id", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
         F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"))
-    rows = rows.join(sketches.select("doc_id", "places").dropDuplicates(["doc_id"]), "doc_id").join(sets, "doc_id")
+    signed = sketches.select("doc_id", "digest", "bands", "places").dropDuplicates(["doc_id", "digest"])
+    rows = rows.join(signed, "doc_id").join(sets, ["doc_id", "digest"])
     return rows.groupBy("key", "x", "y").applyInPandas(_close_pairs(percent), "a long, b long").distinct()
 
 
@@ -226,7 +243,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # The list of candidates grows with the corpus, so it is never broadcast.
     candidates = members.select("doc_id").distinct().hint("merge")
     sets = materialize(texts.join(candidates, "doc_id", "left_semi").mapInArrow(
-        _full_sets, "doc_id long, shingles binary"), "shingle-sets")
+        _full_sets, "doc_id long, digest binary, shingles binary"), "shingle-sets")
     links = materialize(_confirm(spokes, sets, percent), "links")
     components = connected_components(links)
     more = materialize(_open_links(members, leaders, components, sketches, sets, percent), "links")
