@@ -9,8 +9,10 @@ from the one before it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sondeflow.llm.exact_duplicates import exact_duplicates
 from sondeflow.llm.mixing import mix_sources
@@ -20,8 +22,16 @@ from sondeflow.llm.quality_rules import good_documents
 from sondeflow.session import materialize, tables_path
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _one_of_each(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame], group: str, choice: Column) -> DataFrame:
+    """The row of each group that ``choice`` names.
+
+    Ids may be null or repeated, so groups are found and rows chosen by a
+    stored key of each row.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = find_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), group)
+    chosen = groups.join(rows.select("_row", "doc_id"), "_row").groupBy(group).agg(choice.alias("_row"))
+    return rows.join(chosen, "_row", "left_semi").select(docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,18 +40,21 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs))
+    """Keep one document of each group of equal texts: the one with the largest id."""
+    return _one_of_each(docs, exact_duplicates, "keep_id", F.max_by("_row", F.struct("doc_id", "_row")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of texts that are 80 per cent alike."""
-    return _only(docs, near_duplicates(docs))
+    """Keep one document of each group of texts that are 80 per cent alike: the one with the smallest id."""
+    return _one_of_each(docs, near_duplicates, "component_id",
+                        F.min_by("_row", F.struct(F.isnull("doc_id"), "doc_id", "_row")))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that small sources gain weight, and shuffle them."""
-    return mix_sources(docs).select(docs.columns)
+    # Copies are drawn by id; rows without one draw by their text, or all would share one number.
+    named = docs.withColumn("_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    return mix_sources(named).withColumn("doc_id", F.col("_id")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
