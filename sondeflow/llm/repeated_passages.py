@@ -72,17 +72,18 @@ def _picked_places(phrase: np.ndarray, picked: np.ndarray, is_window: np.ndarray
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end, data, offsets in text_slices(batch.column(1)):
+        for start, end, data, offsets in text_slices(batch.column(2)):
             words = hash_words(data, offsets)
             phrase, picked, _, is_window = _windows(words)
             at = np.flatnonzero(_picked_places(phrase, picked, is_window))
             digests = [hashlib.sha256(b" ".join(data[a:b].tobytes().split())).hexdigest()
                        for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(start, end - start), pa.array(words.counts.astype(np.int64)), pa.array(digests),
+                batch.column(0).slice(start, end - start), batch.column(1).slice(start, end - start),
+                pa.array(words.counts.astype(np.int64)), pa.array(digests),
                 pa.ListArray.from_arrays(pa.array(np.searchsorted(at, words.first).astype(np.int32)),
                                          pa.array(phrase[at].view(np.int64)))],
-                ["doc_id", "n_words", "words_sha256", "phrases"])
+                ["row", "doc_id", "n_words", "words_sha256", "phrases"])
 
 
 def _phrase_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +110,7 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task, automaton, ready = None, None, False
     for batch in batches:
         ids, starts, hashes = [], [], []
-        for shard, part, phrase, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for shard, part, phrase, row, text in zip(*(c.to_pylist() for c in batch.columns)):
             if (shard, part) != task:
                 task, ready = (shard, part), False
                 automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
@@ -125,13 +126,13 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             located = [end - PHRASE + 1 for end, _ in automaton.iter(sequence)] if len(automaton) else []
             phrases, picked, whole, is_window = _windows(words)
             at = np.flatnonzero(is_window & np.isin(picked, phrases[located]))
-            ids.append(np.full(len(at), doc_id))
+            ids.append(np.full(len(at), row))
             starts.append(at)
             hashes.append(whole[at])
         if ids:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(ids).astype(np.int64)), pa.array(np.concatenate(starts).astype(np.int32)),
-                 pa.array(np.concatenate(hashes).view(np.int64))], ["doc_id", "start", "window"])
+                 pa.array(np.concatenate(hashes).view(np.int64))], ["row", "start", "window"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,61 +148,64 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(int(covered.sum()))
             digests.append(hashlib.sha256(b" ".join(w for w, gone in zip(words, covered) if not gone)).hexdigest())
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
-                                         ["doc_id", "n_removed", "kept_sha256"])
+                                         ["row", "n_removed", "kept_sha256"])
 
 
-def repeated_windows(docs: DataFrame, scanned: DataFrame, first_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(doc_id, starts)`` of the repeated windows among the documents ``first_ids``, and those documents' texts."""
-    picks = scanned.join(first_ids, "doc_id", "left_semi").select("doc_id", F.explode("phrases").alias("phrase"))
-    recurring = picks.groupBy("phrase").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("home")).filter("n > 1")
+def repeated_windows(docs: DataFrame, scanned: DataFrame, first_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(row, starts)`` of the repeated windows among the documents ``first_rows``, and those documents' texts."""
+    picks = scanned.join(first_rows, "row", "left_semi").select("row", F.explode("phrases").alias("phrase"))
+    recurring = picks.groupBy("phrase").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("home")).filter("n > 1")
     recurring = materialize(recurring.drop("n"), "recurring-phrases")
     shards = max(1, round(recurring.count() / SHARD_PHRASES))
     shard = F.pmod(F.xxhash64("home"), F.lit(shards)).cast("int").alias("shard")
-    routes = materialize(picks.join(recurring, "phrase").select("doc_id", shard).distinct(), "routes")
+    routes = materialize(picks.join(recurring, "phrase").select("row", shard).distinct(), "routes")
     # Lists of documents and phrases grow with the corpus, so none of them is broadcast.
-    texts = materialize(docs.join(routes.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"),
+    texts = materialize(docs.join(routes.select("row").distinct().hint("merge"), "row", "left_semi"),
                         "passage-texts")
 
     # The phrases of one home document are bounded by its length.
     homes = recurring.groupBy("home").agg(F.collect_list("phrase").alias("wanted")).join(
-        texts.hint("merge"), F.col("home") == texts.doc_id)
+        texts.hint("merge"), F.col("home") == texts.row)
     phrases = materialize(homes.select(shard, "text", "wanted").mapInArrow(_phrase_words, "shard int, phrase binary"),
                           "phrase-words")
     sizes = routes.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / TASK_DOCS).cast("int").alias("parts"))
     patterns = phrases.join(sizes, "shard").select(
         "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "phrase",
-        F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"))
-    streamed = routes.join(sizes, "shard").join(texts.hint("merge"), "doc_id").select(
-        "shard", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"),
-        F.lit(None).cast("binary").alias("phrase"), "doc_id", "text")
+        F.lit(None).cast("long").alias("row"), F.lit(None).cast("string").alias("text"))
+    streamed = routes.join(sizes, "shard").join(texts.hint("merge"), "row").select(
+        "shard", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int").alias("part"),
+        F.lit(None).cast("binary").alias("phrase"), "row", "text")
     dealt = patterns.unionByName(streamed).repartition("shard", "part").sortWithinPartitions(
-        "shard", "part", F.col("doc_id").asc_nulls_first())
-    windows = materialize(dealt.mapInArrow(_locate, "doc_id long, start int, window long"), "windows")
+        "shard", "part", F.col("row").asc_nulls_first())
+    windows = materialize(dealt.mapInArrow(_locate, "row long, start int, window long"), "windows")
 
     repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    found = windows.join(repeated, "window").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    found = windows.join(repeated, "window").groupBy("row").agg(F.collect_list("start").alias("starts"))
     return found, texts
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Count and remove the words of every document that stand in repeated windows.
 
-    ``docs`` needs ``doc_id`` (long, not repeated) and ``text``; other columns are
-    ignored.  Returns ``doc_id, n_words, n_removed, kept_sha256``, one row per
-    input row, the last being the digest of the words that remain, joined by
-    single spaces.  Null and empty texts have no words; texts shorter than a
-    window lose nothing.  Rows without ``doc_id`` are compared by whole texts only.
+    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
+    Returns ``doc_id, n_words, n_removed, kept_sha256``, one row per input row,
+    the last being the digest of the words that remain, joined by single spaces.
+    Null and empty texts have no words; texts shorter than a window lose nothing.
+    Every row is a document of its own, whether its ``doc_id`` is null, repeated
+    or neither.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Rows are told apart by a stored key, as ids may be null or repeated.
+    texts = materialize(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text"), "keyed-texts")
     scanned = materialize(texts.mapInArrow(
-        _scan, "doc_id long, n_words long, words_sha256 string, phrases array<long>"), "scanned")
+        _scan, "row long, doc_id long, n_words long, words_sha256 string, phrases array<long>"), "scanned")
     equal = materialize(scanned.filter(F.col("n_words") >= WINDOW).groupBy("words_sha256").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "equal-words")
-    found, passages = repeated_windows(texts, scanned, equal.select(F.col("first_id").alias("doc_id")))
-    cleaned = materialize(passages.join(found, "doc_id").select("doc_id", "text", "starts").mapInArrow(
-        _remove, "doc_id long, n_removed long, kept_sha256 string"), "cleaned")
+        F.min("row").alias("first_row"), F.count(F.lit(1)).alias("copies")), "equal-words")
+    found, passages = repeated_windows(texts.drop("doc_id"), scanned, equal.select(F.col("first_row").alias("row")))
+    cleaned = materialize(passages.join(found, "row").select("row", "text", "starts").mapInArrow(
+        _remove, "row long, n_removed long, kept_sha256 string"), "cleaned")
     copied = equal.filter("copies > 1").select("words_sha256", "copies")
-    out = scanned.drop("phrases").join(copied, "words_sha256", "left").join(cleaned, "doc_id", "left")
+    out = scanned.drop("phrases").join(copied, "words_sha256", "left").join(cleaned, "row", "left")
     whole = F.col("copies").isNotNull()
     return out.select(
         "doc_id", "n_words", F.when(whole, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),

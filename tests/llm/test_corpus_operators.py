@@ -118,6 +118,16 @@ def test_repeated_passages_equal_window_counts(docs, rows, none, monkeypatch):
     assert repeated_passages.remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_passages_of_repeated_and_null_ids(spark):
+    rng = random.Random(8)
+    passage, copied = prose(rng, 40), prose(rng, 50)
+    rows = [(1, copied), (1, copied), (2, prose(rng, 90) + " " + passage), (2, prose(rng, 5)), (None, passage + " end"),
+            (None, prose(rng, 60)), (3, passage + " " + prose(rng, 20))]
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [
+        (0, 41, 40), (0, 60, 0), (1, 50, 50), (1, 50, 50), (2, 5, 0), (2, 130, 40), (3, 60, 40)]
+
+
 def test_packing_covers_every_token(docs, rows, none):
     from tokenizers import Tokenizer
 
