@@ -221,6 +221,19 @@ def test_licenses_are_told_apart(spark, docs, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_licenses_inside_running_text(spark):
+    # Notices made up for the test.
+    comment = "# " + licenses.TEMPLATES["ISC"][1].replace(", and", ",\n#\n# and")
+    texts = ["(c) 2023 Jane Doe. Released under the MIT License.",
+             "the code that we wrote last year is released under the MIT license and may be " + "used " * 50,
+             "# Copyright Jane Doe\n#\n" + comment + "\n#\n# THE SOFTWARE IS PROVIDED AS IS\n" + "# more words\n" * 40,
+             "they released a record under the license of an MIT student"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in licenses.scan_licenses(table).collect()}
+    assert [got[i].licenses for i in range(4)] == [["MIT"], ["MIT"], ["ISC"], []]
+    assert got[1].passage == "released under the MIT license"
+
+
 def test_audit_finds_exactly_the_damage(spark, tmp_path):
     pages = spark.createDataFrame(
         [(i, f"http://x/{i}" if i % 9 else None, ("é<p>" * (i % 50) + "\r\n\r\nWARC/1.1\r\n") if i % 11 else None)
