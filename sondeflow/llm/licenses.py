@@ -34,8 +34,19 @@ PARAGRAPH_END, LINE_END, SENTENCE_END = re.compile(r"\n[ \t\r]*\n"), re.compile(
 CELL = 256
 SCHEMA = "doc_id long, license string, dice double, passage string, licenses array<string>"
 
+#: Reserves what no licence grants, so it stands beside the notices of many licences.
+RESERVED = "All-Rights-Reserved"
 #: Wording that identifies a licence, by SPDX identifier: short notices and the granting paragraphs of full texts.
 TEMPLATES = {
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version.",
+    ),
+    RESERVED: (
+        "All rights reserved.",
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -43,6 +54,7 @@ TEMPLATES = {
     ),
     "BSD": (
         "Released under the BSD License.",
+        "Licensed under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
     ),
@@ -54,6 +66,21 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC-BY-NC-ND-4.0": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+        "License.",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+        "License.",
+    ),
+    "CC-BY-ND-4.0": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
+        "License.",
+    ),
     "CC-BY-SA-4.0": (
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -63,6 +90,12 @@ TEMPLATES = {
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
         "this work.",
     ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation, either version 2 of the License, or "
+        "(at your option) any later version.",
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -71,11 +104,25 @@ TEMPLATES = {
     ),
     "ISC": (
         "Released under the ISC License.",
+        "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 2.1 of the License, or "
+        "(at your option) any later version.",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version.",
+    ),
     "MIT": (
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
@@ -196,7 +243,7 @@ def _scan(templates: dict[str, tuple[str, ...]], threshold: float):
                 found = {}
                 for score, start, end, name in _distinct(list(matches(text))):
                     found.setdefault(name, (score, text[start:end]))
-                best = min(found, key=lambda name: (-found[name][0], name)) if found else None
+                best = min(found, key=lambda name: (name == RESERVED, -found[name][0], name)) if found else None
                 rows.append((doc_id, best, *(found[best] if found else (0.0, None)), sorted(found)))
             types = pa.int64(), pa.string(), pa.float64(), pa.string(), pa.list_(pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else
@@ -216,7 +263,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPL
     matched, and all licences found.  A passage that resembles several licences
     counts for the closest.  Without a match, null text included,
     ``license`` and ``passage`` are null and ``dice`` is 0.  Of equally close
-    licences the alphabetically first is taken.
+    licences the alphabetically first is taken, and a reservation of all rights
+    only where no licence is named.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(_scan(templates, threshold), SCHEMA)

@@ -234,6 +234,17 @@ def test_licenses_inside_running_text(spark):
     assert got[1].passage == "released under the MIT license"
 
 
+def test_each_license_is_told_from_its_neighbours(spark):
+    # Notices made up for the test.
+    notices = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
+    assert {"All-Rights-Reserved", "AGPL-3.0", "CC-BY-NC-SA-4.0", "CC-BY-ND-4.0", "GPL-2.0", "LGPL-3.0"} <= {*licenses.TEMPLATES}
+    texts = [line for _, text in notices for line in (text, f"(c) 2023 Jane Doe. {text} See the file for more.")]
+    texts.append("Copyright 2023 Jane Doe. All rights reserved.\n\n" + licenses.TEMPLATES["BSD"][-1])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.license, r.licenses) for r in licenses.scan_licenses(table).orderBy("doc_id").collect()]
+    assert got == [(name, [name]) for name, _ in notices for _ in range(2)] + [("BSD", ["All-Rights-Reserved", "BSD"])]
+
+
 def test_audit_finds_exactly_the_damage(spark, tmp_path):
     pages = spark.createDataFrame(
         [(i, f"http://x/{i}" if i % 9 else None, ("é<p>" * (i % 50) + "\r\n\r\nWARC/1.1\r\n") if i % 11 else None)
