@@ -1,11 +1,12 @@
 """Web archive (WARC) records of pages, and fixity audits of archive replicas by Merkle trees.
 
 A replica is a table of records with their file, byte offset and content.
-Every record is hashed; the hashes of an offset range are hashed in order, then
-those of ``FANOUT`` neighbouring ranges, and so on up to one root per file.  Two
-replicas are compared root by root, and only ranges that differ are opened, so
-an audit of intact copies compares one hash per file, and a damaged record is
-found by following one path.
+Every record is hashed and dealt to a range by its id; the hashes of a range are
+hashed in order, then those of ``FANOUT`` neighbouring ranges, and so on up to
+one root per file.  Two replicas are compared root by root, and only ranges that
+differ are opened, so an audit of intact copies compares one hash per file, and
+a damaged record is found by following one path.  Offsets do not count, because
+a missing or shortened record shifts all that follow it.
 """
 
 from __future__ import annotations
@@ -22,11 +23,9 @@ from ..session import materialize
 
 #: Bytes of content that one archive file gathers on average.
 FILE_BYTES = 32 << 20
-#: Bytes of the smallest ranges, and ranges that one node above combines.
-RANGE_BYTES = 1 << 18
+#: Ranges that one node combines, and levels of nodes above the smallest ranges; the uppermost is the root of a file.
 FANOUT = 16
-#: Levels of ranges below the root of a file; the uppermost spans a gigabyte.
-LEVELS = 4
+LEVELS = 3
 
 END = "\r\n\r\n"
 
@@ -65,17 +64,21 @@ def write_warc(records: DataFrame, path: str, partitions: int) -> None:
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     length_of = re.compile(rb"\r\nContent-Length: *(\d+)\r\n", re.IGNORECASE)
     id_of = re.compile(rb"\r\nWARC-Record-ID: *([^\r]*)\r\n", re.IGNORECASE)
+    start_of = re.compile(rb"WARC/\d\.\d\r\n(?=(?:[^\r\n]+\r\n)*?WARC-Record-ID:)", re.IGNORECASE)
     for batch in batches:
         for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
             data, at, rows = content.as_py(), 0, []
             while at < len(data):
-                head = data.find(b"\r\n\r\n", at)
+                head = data.find(b"\r\n\r\n", at) if start_of.match(data, at) else -1
                 header = data[at:head + 2] if head >= 0 else b""
                 size = length_of.search(header)
-                # A damaged header hides where the record ends: the rest of the file is one record.
-                end = head + 4 + int(size[1]) + 4 if size else len(data)
+                end = head + 4 + int(size[1]) + 4 if size else 0
+                if data[end - 4:end] != b"\r\n\r\n" or not size:
+                    # A damaged record hides where it ends: it reaches to the next header.
+                    following = start_of.search(data, max(head + 4, at + 1))
+                    end = following.start() if following else len(data)
                 found = id_of.search(header)
-                rows.append((path, at, min(end, len(data)) - at, found[1].decode("utf-8", "replace") if found else None,
+                rows.append((path, at, end - at, found[1].decode("utf-8", "replace") if found else None,
                              data[at:end]))
                 at = end
             types = pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()
@@ -94,7 +97,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 def merkle_tree(records: DataFrame) -> list[DataFrame]:
     """Tables ``file, node, hash`` from the records' hashes (first) up to one root per file (last)."""
-    leaves = records.select("file", F.col("offset").alias("node"), "length", "record_id", F.sha2("record", 256).alias("hash"))
+    node = F.pmod(F.xxhash64("record_id"), F.lit(FANOUT ** LEVELS)).alias("node")
+    leaves = records.select("file", node, "offset", "length", "record_id", F.sha2("record", 256).alias("hash"))
     tree = [materialize(leaves, "record-hashes")]
     for level in range(LEVELS + 1):
         tree.append(materialize(tree[-1].groupBy("file", _parent(level)).agg(
@@ -105,10 +109,20 @@ def merkle_tree(records: DataFrame) -> list[DataFrame]:
 
 
 def _parent(level: int):
-    """The range above a record's offset (level 0), above a range, or above all ranges of a file."""
-    if level == LEVELS:
-        return F.lit(0).cast("long").alias("node")
-    return F.expr(f"node div {RANGE_BYTES if level == 0 else FANOUT}").alias("node")
+    """The range that holds a record (level 0) or a range."""
+    return F.expr(f"node div {FANOUT if level else 1}").alias("node")
+
+
+def _unmatched(primary: DataFrame, replica: DataFrame) -> DataFrame:
+    """Records without an equal one on the other side, those with the same id side by side as ``a`` and ``b``."""
+    content = ["file", "record_id", "hash"]
+    rows = primary.withColumn("side", F.lit("a")).unionByName(replica.withColumn("side", F.lit("b")))
+    rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy("side", *content).orderBy("offset")))
+    rows = rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*content, "turn"))).filter("n = 1")
+    rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy("side", "file", "record_id").orderBy("offset")))
+    record = F.struct("offset", "length", "hash")
+    return rows.groupBy("file", "record_id", "turn").agg(
+        *[F.max(F.when(F.col("side") == side, record)).alias(side) for side in "ab"])
 
 
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
@@ -119,7 +133,9 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     offset, record_id, status, primary_length, replica_length, primary_sha256,
     replica_sha256`` with ``status`` ``altered``, ``missing`` or ``extra`` as seen from the
     primary; identical replicas give no row.  A record with null content
-    counts as a record without a hash; repeated rows at one offset are compared as they are.
+    counts as a record without a hash.  Records are matched by id and content
+    wherever they lie in their file, repeated ones one by one; ``offset`` is the
+    primary's, or the replica's for extra records.
     """
     trees = [merkle_tree(records) for records in (primary, replica)]
     open_ranges = None
@@ -129,13 +145,12 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
             parents = open_ranges.withColumnRenamed("node", "parent")
             sides = [side.withColumn("parent", _parent(level)).join(parents, ["file", "parent"], "left_semi").drop("parent")
                      for side in sides]
-        a, b = (side.select("file", "node", *[F.col(c).alias(f"{name}_{c}") for c in side.columns[2:]])
-                for name, side in zip("ab", sides))
-        found = a.join(b, ["file", "node"], "full").filter(~F.col("a_hash").eqNullSafe(F.col("b_hash")))
         if level:
-            open_ranges = materialize(found.select("file", "node").distinct(), "open-ranges")
-    status = F.when(F.col("b_length").isNull(), "missing").when(F.col("a_length").isNull(), "extra").otherwise("altered")
-    return found.select(
-        "file", F.col("node").alias("offset"), F.coalesce("a_record_id", "b_record_id").alias("record_id"),
-        status.alias("status"), F.col("a_length").alias("primary_length"), F.col("b_length").alias("replica_length"),
-        F.col("a_hash").alias("primary_sha256"), F.col("b_hash").alias("replica_sha256"))
+            a, b = (side.withColumnRenamed("hash", f"{name}_hash") for name, side in zip("ab", sides))
+            found = a.join(b, ["file", "node"], "full").filter(~F.col("a_hash").eqNullSafe(F.col("b_hash")))
+            open_ranges = materialize(found.select("file", "node"), "open-ranges")
+    status = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("altered")
+    return _unmatched(*sides).select(
+        "file", F.coalesce("a.offset", "b.offset").alias("offset"), "record_id", status.alias("status"),
+        F.col("a.length").alias("primary_length"), F.col("b.length").alias("replica_length"),
+        F.col("a.hash").alias("primary_sha256"), F.col("b.hash").alias("replica_sha256"))

@@ -260,3 +260,20 @@ def test_audit_finds_exactly_the_damage(spark, tmp_path):
     assert found == {("5", "missing"), ("8", "altered")}
     assert {(r.record_id, r.status) for r in warc.audit(damaged, records).collect()} == {("5", "extra"), ("8", "altered")}
     assert warc.audit(records.limit(0), records.limit(0)).count() == 0
+
+
+def test_audit_of_a_damaged_file_names_only_damaged_records(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://x/{i}", f"<p>{i}</p>" * 20) for i in range(100, 160)],
+                                  "page_id long, url string, html string")
+    records = [r.record.encode() for r in warc.page_records(pages).orderBy("offset").collect()]
+    # Damage made up for the test: a missing record, a shortened one, one with a broken header and one with a changed byte.
+    damaged = [*records[:5], *records[6:]]
+    damaged[10] = damaged[10][:-9]
+    damaged[20] = damaged[20].replace(b"Content-Length", b"Content-Lungth")
+    damaged[30] = damaged[30].replace(b"</p>", b"</q>", 1)
+    for folder, content in ("primary", records), ("replica", damaged):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "0.warc").write_bytes(b"".join(content))
+    found = warc.audit(*(warc.read_warc(spark, str(tmp_path / folder)) for folder in ("primary", "replica"))).collect()
+    assert sorted((r.record_id, r.status) for r in found) == [
+        ("<urn:page:105>", "missing"), ("<urn:page:111>", "altered"), ("<urn:page:121>", "altered"), ("<urn:page:131>", "altered")]
