@@ -21,19 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize, tables_path
+from .texts import lower_ascii
 
 WINDOW = 10
 #: ASCII characters that are neither letters nor digits separate words; all others belong to words.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: Column) -> Column:
     """The words of a text, with A-Z in lower case; a null text has none."""
-    text = F.coalesce(text, F.lit(""))
-    ascii_only = F.octet_length(text) == F.char_length(text)
-    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.array_remove(F.split(lowered, GAPS), "")
+    return F.array_remove(F.split(lower_ascii(text), GAPS), "")
 
 
 def _run_length(window: int) -> int:
