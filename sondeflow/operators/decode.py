@@ -44,8 +44,9 @@ def _field(name: str):
     return lambda x: x[name]
 
 
-def _readable(message: Column, read_error: Column) -> Column:
-    return read_error.isNull() & message.isNotNull() & (message != "")
+def _readable(message: Column, read_error: Column, accept_empty: bool) -> Column:
+    readable = read_error.isNull() & message.isNotNull()
+    return readable if accept_empty else readable & (message != "")
 
 
 def _levels(lines: Column, fields: list[str]) -> Column:
@@ -87,15 +88,17 @@ SIG_TEMP_FIELDS = ["level_number", "pressure_mb", "temperature_c", "dew_point_de
 SIG_WIND_FIELDS = ["level_number", "pressure_mb", "wind_direction_deg", "wind_speed_kt"]
 
 
-def decode_messages(messages: DataFrame, fallback_time: str | None = None) -> DataFrame:
+def decode_messages(messages: DataFrame, fallback_time: str | None = None, accept_empty: bool = False) -> DataFrame:
     """Decode every message of a ``uri, message, read_error`` table.
 
     Extra input columns (``fetched_at``, ``fetch_count``) are carried along.
     A file name with a dot but no valid time gives a NULL ``message_date``
     (and a warning), or ``fallback_time`` (a UTC timestamp text) when given.
+    An empty text counts as a failed read, or with ``accept_empty`` as a report
+    without any section.
     """
     extra = [c for c in messages.columns if c not in ("uri", "message", "read_error")]
-    readable = _readable(F.col("message"), F.col("read_error"))
+    readable = _readable(F.col("message"), F.col("read_error"), accept_empty)
     s0 = messages.select(
         "uri", "message", "read_error", *extra,
         readable.alias("readable"),

@@ -16,8 +16,8 @@ from ..operators import tables as tb
 from ..operators.decode import decode_messages, issue_rows
 from ..operators.items import DEFAULT_COLLECTION, build_items, item_table
 from ..session import tables_path, use_utc, work_dir
+from ..sinks.catalog_store import CatalogStore
 from ..sinks.files import (
-    path_exists,
     read_item_json,
     write_by_year,
     write_item_json,
@@ -41,9 +41,9 @@ def _run_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return output_dir.rstrip("/") if output_dir else work_dir(spark, name)
 
 
-def stage_decoded(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
+def stage_decoded(spark: SparkSession, messages: DataFrame, folder: str, accept_empty: bool = False) -> DataFrame:
     """Decode ``messages`` once into ``folder`` and return the staged table."""
-    decoded = decode_messages(messages).drop("message", "routed")
+    decoded = decode_messages(messages, accept_empty=accept_empty).drop("message", "routed")
     decoded = decoded.withColumn("issues", F.array_distinct(issue_rows(decoded)))
     decoded.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
@@ -108,61 +108,39 @@ def _outcomes(decoded: DataFrame, registered: DataFrame, collection: str) -> Dat
         "uri",
         F.when(F.col("fatal"), F.lit("failed"))
         .when(F.col("message_date").isNull(), F.lit("rejected")).alias("base_outcome"),
-        F.when(~F.col("fatal"), F.concat_ws(
-            "-", F.coalesce(F.col("hdr.wmo_header"), F.lit("unknown")),
-            F.coalesce(F.col("hdr.icao_originator"), F.lit("unknown")),
-            F.date_format("message_date", "yyyy-MM-dd'T'HH-mm-ss'Z'"), F.lit("dropsonde"))
-        ).alias("undated_id"),
     )
     return base.join(scored, "uri", "left").select(
         "uri",
-        F.when(F.col("base_outcome") == "failed", F.lit(None).cast("string"))
-        .otherwise(F.coalesce(F.col("id"), F.col("undated_id"))).alias("item_id"),
+        F.col("id").alias("item_id"),
         F.lit(collection).alias("collection_id"),
         F.coalesce(F.col("base_outcome"), F.col("item_outcome")).alias("outcome"),
     )
 
 
-def _known(spark: SparkSession, tables_dir: str, state: str, name: str) -> DataFrame:
-    """A table of ``tables_dir`` with the rows that earlier runs added in the state folder."""
-    given = spark.read.parquet(tables_path(tables_dir, name))
-    if not path_exists(spark, f"{state}/{name}"):
-        return given
-    return given.unionByName(spark.read.parquet(f"{state}/{name}"), allowMissingColumns=True)
+def _record(store: CatalogStore, run: str, collection: str, decoded: DataFrame, settled: DataFrame) -> None:
+    """Add a run's accepted items, missing collection and upload log to the catalog.
 
-
-def _record(spark: SparkSession, run: str, state: str, collection: str, collections: DataFrame,
-            settled: DataFrame) -> None:
-    """Append a run's accepted items, missing collection and upload log to the state folder.
-
-    ``settled`` has ``uri, collection_id, item_id, outcome``.  The log comes
-    last: a run that stops before it is repeated, and finds its items registered.
+    ``settled`` has ``uri, collection_id, item_id, outcome``.
     """
-    def append(rows: DataFrame, name: str) -> None:
-        rows.write.mode("append").parquet(f"{state}/{name}")
-
-    wanted = spark.createDataFrame([(collection,)], "collection_id string")
-    append(cat.missing_collections(wanted, collections), "catalog_collections")
+    wanted = store.spark.createDataFrame([(collection,)], "collection_id string")
     accepted = settled.filter(F.col("outcome") == "accepted").select("uri", "outcome")
-    items = build_items(spark.read.parquet(f"{run}/decoded"), collection)
-    append(cat.catalog_rows(items.join(accepted, "uri")), "catalog_items")
     created = F.col("outcome") == "accepted"
-    append(settled.filter(F.col("outcome").isin("accepted", "duplicate")).select(
+    log = settled.filter(F.col("outcome").isin("accepted", "duplicate")).select(
         F.shiftrightunsigned(F.xxhash64(F.lit(run), "uri"), 1).alias("request_id"),
         F.current_timestamp().alias("attempted_at"), "uri", "collection_id", "item_id",
         F.when(created, 200).otherwise(409).alias("http_status"),
-        F.when(created, "OK").otherwise("Conflict").alias("reason")), "upload_log")
+        F.when(created, "OK").otherwise("Conflict").alias("reason"))
+    store.add(run, {
+        "catalog_collections": cat.missing_collections(wanted, store.read("catalog_collections")),
+        "catalog_items": cat.catalog_rows(build_items(decoded, collection).join(accepted, "uri")),
+        "upload_log": log,
+    })
 
 
-def _ingest(
-    spark: SparkSession,
-    messages: DataFrame,
-    catalog: DataFrame,
-    collection: str,
-    run: str,
-) -> DataFrame:
+def _ingest(messages: DataFrame, catalog: DataFrame, collection: str, run: str, accept_empty: bool = False) -> DataFrame:
     """Decode, decide outcomes, and write items, issues and summary."""
-    decoded = stage_decoded(spark, messages, f"{run}/decoded")
+    spark = messages.sparkSession
+    decoded = stage_decoded(spark, messages, f"{run}/decoded", accept_empty)
     outcomes = _outcomes(decoded, cat.registered_ids(catalog, collection), collection)
     write_table(outcomes, f"{run}/status")
     status = spark.read.parquet(f"{run}/status")
@@ -200,16 +178,14 @@ def parse_recon_archive(
     the files of one run and must be new.
     """
     run = _run_dir(spark, output_dir, "parse-recon")
-    state = (state_dir or f"{run}/state").rstrip("/")
+    store = CatalogStore(spark, state_dir or f"{run}/state", tables_dir)
     pages = spark.read.parquet(tables_path(tables_dir, "index_pages"))
     links = index_pages.archive_links(pages).select(
         F.col("link").alias("uri"), F.lit(True).alias("listed")).distinct()
     messages = scan_messages(read_bulletins(spark, tables_path(tables_dir, "bulletins")))
     in_scope = messages.join(links, "uri", "left").filter(
         F.col("listed").isNotNull() | F.col("uri").startswith("file:")).drop("listed")
-    catalog = _known(spark, tables_dir, state, "catalog_items")
-    collections = _known(spark, tables_dir, state, "catalog_collections")
-    status = _ingest(spark, in_scope, catalog, collection, run)
+    status = _ingest(in_scope, store.read("catalog_items"), collection, run)
     settled = status
     if api_base_url:
         decoded = spark.read.parquet(f"{run}/decoded")
@@ -220,7 +196,7 @@ def parse_recon_archive(
         write_table(answers, f"{run}/published")
         refused = spark.read.parquet(f"{run}/published").filter(F.col("outcome").isin("failed", "rejected"))
         settled = status.join(refused.select("uri"), "uri", "left_anti")
-    _record(spark, run, state, collection, collections, settled)
+    _record(store, run, collection, spark.read.parquet(f"{run}/decoded"), settled)
     return status.select("uri", "item_id", "collection_id", "outcome")
 
 
@@ -241,17 +217,16 @@ def ingest_resume_after_stop(
     must be new.
     """
     run = _run_dir(spark, output_dir, "resume")
-    state = (state_dir or f"{run}/state").rstrip("/")
-    log = _known(spark, tables_dir, state, "upload_log")
-    catalog = _known(spark, tables_dir, state, "catalog_items")
+    store = CatalogStore(spark, state_dir or f"{run}/state", tables_dir)
+    log = store.read("upload_log")
+    catalog = store.read("catalog_items")
     settled = log.filter(
         (F.col("collection_id") == collection) & F.col("http_status").isin(*SUCCESS_STATUSES)
     ).select("uri").unionByName(catalog.select(F.col("asset_href").alias("uri")))
     messages = scan_messages(read_bulletins(spark, tables_path(tables_dir, "bulletins")))
     pending = messages.join(settled, "uri", "left_anti")
-    collections = _known(spark, tables_dir, state, "catalog_collections")
-    status = _ingest(spark, pending, catalog, collection, run)
-    _record(spark, run, state, collection, collections, status)
+    status = _ingest(pending, catalog, collection, run)
+    _record(store, run, collection, spark.read.parquet(f"{run}/decoded"), status)
     return status.select("uri", "item_id", "outcome")
 
 

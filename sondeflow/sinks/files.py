@@ -46,14 +46,15 @@ def read_item_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The store that holds ``path``, and the path as that store's own object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return fs.exists(hpath)
 
 
@@ -70,7 +71,7 @@ def write_by_year(df: DataFrame, path: str, time_col: str) -> bool:
 def write_partitioned(df: DataFrame, path: str, column: str) -> bool:
     """Write ``df`` as Parquet partitioned by ``column``; write nothing when it has no rows."""
     spark = df.sparkSession
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if fs.exists(hpath):
         raise FileExistsError(path)
     df.write.mode("errorifexists").partitionBy(column).parquet(path)
