@@ -12,7 +12,7 @@ after measuring it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NEW_COLLECTION_TITLE = "Dropsonde Observations"
@@ -168,10 +168,11 @@ def register_items(
     ``uri, collection_id, id, outcome`` plus the item columns, so the caller
     can append the accepted rows to the catalog.
     """
-    winner = F.max("uri").over(_by_id())
-    ranked = items.withColumn("_winner", winner)
+    # Only ids and uris are grouped, so the items themselves stay where they are.
+    winners = items.groupBy("id").agg(F.max("uri").alias("_winner"))
     known = registered_ids(catalog, collection).withColumn("_registered", F.lit(True))
-    joined = ranked.join(known, "id", "left")
+    joined = items.withColumn("collection_id", F.lit(collection)).join(
+        winners.join(known, "id", "left"), "id")
     if create:
         exists: Column = F.lit(True)
     else:
@@ -185,12 +186,8 @@ def register_items(
     return joined.withColumn("outcome", outcome).drop("_winner", "_registered")
 
 
-def _by_id():
-    return Window.partitionBy("id")
-
-
-def catalog_rows(registered: DataFrame, registered_at: Column | None = None) -> DataFrame:
-    """Catalog rows for accepted items (``status`` rows of :func:`register_items`)."""
+def catalog_rows(registered: DataFrame, registered_at: Column | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Catalog rows for accepted items (``status`` rows of :func:`register_items`), with the columns ``keep``."""
     geometry = F.when(
         F.col("longitude").isNotNull(),
         F.struct(F.lit("Point").alias("type"),
@@ -199,6 +196,7 @@ def catalog_rows(registered: DataFrame, registered_at: Column | None = None) ->
         "collection_id", "id", "datetime", geometry.alias("geometry"), "bbox",
         F.col("properties_json").alias("properties"), "asset_href",
         (registered_at if registered_at is not None else F.current_timestamp()).alias("registered_at"),
+        *(keep or []),
     )
 
 

@@ -268,6 +268,14 @@ def observations(decoded: DataFrame, extra: list[str] | None = None) -> DataFram
     )
 
 
+def level_count() -> F.Column:
+    """How many rows :func:`observations` gives for a decoded message."""
+    lists = sum((F.size(c) for c in ("mandatory", "sig_temp", "sig_wind")), F.lit(0))
+    single = sum((F.when(F.col(c).isNotNull() & ~F.col(c)["not_observed"], 1).otherwise(0)
+                  for c in ("tropopause", "max_wind")), F.lit(0))
+    return F.when(F.col("fatal"), 0).otherwise(lists + single).cast("long")
+
+
 _LEVEL_FIELDS = {
     "mandatory_level_A": set(MANDATORY_FIELDS),
     "significant_temp_humidity_B": set(SIG_TEMP_FIELDS),

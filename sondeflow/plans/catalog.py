@@ -83,19 +83,6 @@ def item_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.item_id_collisions(batch_items(spark, tables_dir))
 
 
-def register_items(
-    spark: SparkSession, tables_dir: str, collection: str = DEFAULT_COLLECTION, create: bool = True
-) -> DataFrame:
-    status = cat.register_items(
-        batch_items(spark, tables_dir, collection),
-        _read(spark, tables_dir, "catalog_items"),
-        _read(spark, tables_dir, "catalog_collections"),
-        collection,
-        create,
-    )
-    return status.select("uri", "collection_id", "id", "outcome")
-
-
 def catalog_diff(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_COLLECTION) -> DataFrame:
     return cat.catalog_diff(batch_items(spark, tables_dir, collection),
                             _read(spark, tables_dir, "catalog_items"), collection)

@@ -36,7 +36,8 @@ OBSERVATION_OUTPUT = [
 SUCCESS_STATUSES = (200, 409)
 
 
-def _run_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
+def run_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The folder of one run, by default a new one in the shared work folder."""
     use_utc(spark)
     return output_dir.rstrip("/") if output_dir else work_dir(spark, name)
 
@@ -57,7 +58,7 @@ def convert_messages_to_observations(
     Writes ``observations`` (nothing when there are no levels) and
     ``issues`` under the run folder and returns the observations read back.
     """
-    run = _run_dir(spark, output_dir, "observations")
+    run = run_dir(spark, output_dir, "observations")
     messages = scan_messages(read_bulletins(spark, tables_path(tables_dir, "bulletins")))
     decoded = stage_decoded(spark, messages, f"{run}/decoded")
     issues = decoded.select("uri", F.inline("issues")).select(
@@ -71,7 +72,7 @@ def convert_messages_to_observations(
 
 def write_observations(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the observation table by year and read back the checkable columns."""
-    run = _run_dir(spark, output_dir, "write-observations")
+    run = run_dir(spark, output_dir, "write-observations")
     messages = scan_messages(read_bulletins(spark, tables_path(tables_dir, "bulletins")))
     obs = tb.observations(decode_messages(messages))
     cols = ["uri", "level_pos", "level_type", "pressure_mb", "temperature_c", "wind_speed_kt"]
@@ -83,7 +84,7 @@ def write_observations(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 def write_item_json_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save every dated, usable bulletin's item as STAC JSON and read the documents back."""
-    run = _run_dir(spark, output_dir, "items-json")
+    run = run_dir(spark, output_dir, "items-json")
     messages = scan_messages(read_bulletins(spark, tables_path(tables_dir, "bulletins")))
     items = build_items(decode_messages(messages))
     write_item_json(items, f"{run}/items")
@@ -117,7 +118,7 @@ def _outcomes(decoded: DataFrame, registered: DataFrame, collection: str) -> Dat
     )
 
 
-def _record(store: CatalogStore, run: str, collection: str, decoded: DataFrame, settled: DataFrame) -> None:
+def record_run(store: CatalogStore, run: str, collection: str, decoded: DataFrame, settled: DataFrame) -> None:
     """Add a run's accepted items, missing collection and upload log to the catalog.
 
     ``settled`` has ``uri, collection_id, item_id, outcome``.
@@ -137,17 +138,19 @@ def _record(store: CatalogStore, run: str, collection: str, decoded: DataFrame,
     })
 
 
-def _ingest(messages: DataFrame, catalog: DataFrame, collection: str, run: str, accept_empty: bool = False) -> DataFrame:
-    """Decode, decide outcomes, and write items, issues and summary."""
+def ingest_messages(messages: DataFrame, catalog: DataFrame, collection: str, run: str, accept_empty: bool = False,
+                    save_items: bool = True) -> DataFrame:
+    """Decode ``messages``, decide their outcomes, and save these with the accepted items, issues and counts."""
     spark = messages.sparkSession
     decoded = stage_decoded(spark, messages, f"{run}/decoded", accept_empty)
     outcomes = _outcomes(decoded, cat.registered_ids(catalog, collection), collection)
     write_table(outcomes, f"{run}/status")
     status = spark.read.parquet(f"{run}/status")
-    items = build_items(decoded, collection).join(
-        status.filter(F.col("outcome") == "accepted").select("uri"), "uri", "left_semi")
-    write_item_json(items, f"{run}/items_json")
-    write_item_parquet(item_table(items), f"{run}/items_parquet")
+    if save_items:
+        items = build_items(decoded, collection).join(
+            status.filter(F.col("outcome") == "accepted").select("uri"), "uri", "left_semi")
+        write_item_json(items, f"{run}/items_json")
+        write_item_parquet(item_table(items), f"{run}/items_parquet")
     issues = decoded.select("uri", F.inline("issues"))
     write_table(issues, f"{run}/issues")
     summary = status.agg(F.count(F.lit(1)).alias("attempted"),
@@ -177,7 +180,7 @@ def parse_recon_archive(
     upload log; runs that share it see each other's items.  ``output_dir`` holds
     the files of one run and must be new.
     """
-    run = _run_dir(spark, output_dir, "parse-recon")
+    run = run_dir(spark, output_dir, "parse-recon")
     store = CatalogStore(spark, state_dir or f"{run}/state", tables_dir)
     pages = spark.read.parquet(tables_path(tables_dir, "index_pages"))
     links = index_pages.archive_links(pages).select(
@@ -185,7 +188,7 @@ def parse_recon_archive(
     messages = scan_messages(read_bulletins(spark, tables_path(tables_dir, "bulletins")))
     in_scope = messages.join(links, "uri", "left").filter(
         F.col("listed").isNotNull() | F.col("uri").startswith("file:")).drop("listed")
-    status = _ingest(in_scope, store.read("catalog_items"), collection, run)
+    status = ingest_messages(in_scope, store.read("catalog_items"), collection, run)
     settled = status
     if api_base_url:
         decoded = spark.read.parquet(f"{run}/decoded")
@@ -196,7 +199,7 @@ def parse_recon_archive(
         write_table(answers, f"{run}/published")
         refused = spark.read.parquet(f"{run}/published").filter(F.col("outcome").isin("failed", "rejected"))
         settled = status.join(refused.select("uri"), "uri", "left_anti")
-    _record(store, run, collection, spark.read.parquet(f"{run}/decoded"), settled)
+    record_run(store, run, collection, spark.read.parquet(f"{run}/decoded"), settled)
     return status.select("uri", "item_id", "collection_id", "outcome")
 
 
@@ -216,7 +219,7 @@ def ingest_resume_after_stop(
     same folder skips them too.  ``output_dir`` holds the files of one run and
     must be new.
     """
-    run = _run_dir(spark, output_dir, "resume")
+    run = run_dir(spark, output_dir, "resume")
     store = CatalogStore(spark, state_dir or f"{run}/state", tables_dir)
     log = store.read("upload_log")
     catalog = store.read("catalog_items")
@@ -225,8 +228,8 @@ def ingest_resume_after_stop(
     ).select("uri").unionByName(catalog.select(F.col("asset_href").alias("uri")))
     messages = scan_messages(read_bulletins(spark, tables_path(tables_dir, "bulletins")))
     pending = messages.join(settled, "uri", "left_anti")
-    status = _ingest(pending, catalog, collection, run)
-    _record(store, run, collection, spark.read.parquet(f"{run}/decoded"), status)
+    status = ingest_messages(pending, catalog, collection, run)
+    record_run(store, run, collection, spark.read.parquet(f"{run}/decoded"), status)
     return status.select("uri", "item_id", "outcome")
 
 
@@ -235,7 +238,7 @@ def plot_catalog_markers(spark: SparkSession, tables_dir: str, output_dir: str |
 
     With no valid document the job saves the rejects and returns no markers.
     """
-    run = _run_dir(spark, output_dir, "markers")
+    run = run_dir(spark, output_dir, "markers")
     docs = spark.read.parquet(tables_path(tables_dir, "item_docs"))
     checked = item_docs.valid_items(docs)
     write_table(checked.filter(~F.col("valid")), f"{run}/rejects")
