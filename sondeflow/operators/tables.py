@@ -225,13 +225,8 @@ def decode_issues(decoded: DataFrame) -> DataFrame:
     )
 
 
-def observations(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per decoded level, in the order mandatory, sig temp, sig wind, tropopause, max wind.
-
-    Not-observed markers are left out.  The five level lists are concatenated
-    into one array of a common struct and exploded once, which is the union of
-    the five level tables without a second scan.
-    """
+def level_rows() -> F.Column:
+    """All observed levels of a decoded message as one array, in the order of :data:`LEVEL_TYPES`."""
     def as_obs(level_type: str, lv) -> F.Column:
         return F.struct(
             F.lit(level_type).alias("level_type"),
@@ -244,17 +239,26 @@ def observations(decoded: DataFrame, extra: list[str] | None = None) -> DataFram
         observed = F.col(col).isNotNull() & ~F.col(col)["not_observed"]
         return F.when(observed, F.array(as_obs(level_type, F.col(col)))).otherwise(F.array())
 
-    rows = F.concat(
+    return F.concat(
         F.transform("mandatory", lambda v: as_obs("mandatory_level_A", v)),
         F.transform("sig_temp", lambda v: as_obs("significant_temp_humidity_B", v)),
         F.transform("sig_wind", lambda v: as_obs("significant_wind_B", v)),
         single("tropopause", "tropopause_A"),
         single("max_wind", "max_wind_A"),
     )
+
+
+def observations(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One row per decoded level, in the order mandatory, sig temp, sig wind, tropopause, max wind.
+
+    Not-observed markers are left out.  The five level lists are concatenated
+    into one array of a common struct and exploded once, which is the union of
+    the five level tables without a second scan.
+    """
     keep = ["uri", "message_date", *(extra or [])]
     return (
         usable(decoded)
-        .select(*keep, "hdr", "system", "mission", F.posexplode(rows).alias("level_pos", "o"))
+        .select(*keep, "hdr", "system", "mission", F.posexplode(level_rows()).alias("level_pos", "o"))
         .select(
             *keep,
             F.col("o.level_type"),
