@@ -7,6 +7,10 @@ through a digit check first, then ``try_cast``.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,3 +75,25 @@ def let(value: Column, body) -> Column:
     each time; binding it through a one-element ``transform`` computes it once.
     """
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def built_once(build: Callable) -> Callable:
+    """Keep what a function of plain arguments builds from columns, for as long as the JVM lives.
+
+    A large expression takes thousands of calls into the JVM, which is seconds for every
+    query that uses it.  Columns are not bound to a table, so they serve any number.
+    """
+    kept: dict = {}
+    home = None
+
+    @functools.wraps(build)
+    def cached(*args):
+        nonlocal home
+        if SparkContext._jvm is not home:
+            kept.clear()
+            home = SparkContext._jvm
+        if args not in kept:
+            kept[args] = build(*args)
+        return kept[args]
+
+    return cached

@@ -131,6 +131,26 @@ def retry_failed_uploads(upload_log: DataFrame, latest: DataFrame) -> DataFrame:
         "collection_id", "item_id", "uri", F.coalesce(F.col("ok"), F.lit(False)).alias("available"))
 
 
+def reconcile_uploads(upload_log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Items on which the upload log and the catalog disagree, and how.
+
+    ``lost``: accepted or duplicate by the log, but not in the catalog; ``unlogged``: in the
+    catalog only; ``unexpected``: in the catalog though the log has it refused; ``other_source``:
+    accepted and in the catalog, but from none of the uris that were logged for it.
+    """
+    key = ["collection_id", "item_id"]
+    held = catalog.select("collection_id", F.col("id").alias("item_id"), F.col("asset_href").alias("uri"))
+    same = held.join(upload_log.select(*key, "uri"), [*key, "uri"], "left_semi").select(*key, F.lit(True).alias("same")).distinct()
+    told = upload_outcomes(upload_log).select(*key, F.col("outcome").alias("log_outcome"))
+    both = told.join(held.select(*key, F.lit(True).alias("held")).distinct(), key, "full").join(same, key, "left")
+    outcome, is_held = F.col("log_outcome"), F.col("held").isNotNull()
+    finding = (F.when(outcome.isNull(), "unlogged")
+               .when(outcome.isin("accepted", "duplicate") & ~is_held, "lost")
+               .when(outcome.isin("rejected", "failed") & is_held, "unexpected")
+               .when((outcome == "accepted") & F.col("same").isNull(), "other_source"))
+    return both.select(*key, "log_outcome", finding.alias("finding")).filter(F.col("finding").isNotNull())
+
+
 def batch_winners(items: DataFrame) -> DataFrame:
     """One item per id: the one with the greatest uri."""
     cols = [c for c in items.columns if c != "id"]

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.core import last_non_null, nullif_empty, tokens
+from ..functions.core import built_once, last_non_null, nullif_empty, tokens
 from ..functions.lines import file_time, of_kind, routed_lines, split_lines
 from ..functions.remarks import REMARK_KEYS, mission, remark_line
 from ..functions.sections import (
@@ -98,18 +98,25 @@ def decode_messages(messages: DataFrame, fallback_time: str | None = None, accep
     without any section.
     """
     extra = [c for c in messages.columns if c not in ("uri", "message", "read_error")]
+    lines, routed, sections, report, fatal_columns, fatal = _decode_columns(fallback_time, accept_empty)
+    decoded = messages.select("uri", "message", "read_error", *extra, *lines).select("*", *routed).select("*", *sections)
+    decoded = decoded.select("uri", "message", "read_error", *extra, "readable", "routed", "rem_lines", *report)
+    return decoded.select("*", *fatal_columns).withColumn("fatal", fatal)
+
+
+@built_once
+def _decode_columns(fallback_time: str | None, accept_empty: bool) -> tuple:
+    """The columns that each step of :func:`decode_messages` adds."""
     readable = _readable(F.col("message"), F.col("read_error"), accept_empty)
-    s0 = messages.select(
-        "uri", "message", "read_error", *extra,
+    lines = [
         readable.alias("readable"),
         file_time(F.col("uri")).alias("ft"),
         F.when(readable, split_lines(F.col("message"))).alias("lines0"),
-    )
-    s1 = s0.select("*", routed_lines(F.col("lines0")).alias("routed"))
+    ]
+    routed = [routed_lines(F.col("lines0")).alias("routed")]
     r = F.col("routed")
     pos_lines = of_kind(r, "position")
-    s2 = s1.select(
-        "*",
+    sections = [
         F.transform(F.filter(pos_lines, lambda l: l["line"].startswith("XXAA")), position).alias("pos_a_lines"),
         F.transform(F.filter(pos_lines, lambda l: l["line"].startswith("XXBB")), position).alias("pos_b_lines"),
         F.transform(of_kind(r, "system"), sounding_system).alias("sys_lines"),
@@ -120,7 +127,7 @@ def decode_messages(messages: DataFrame, fallback_time: str | None = None, accep
         F.transform(of_kind(r, "sig_wind"), sig_wind_line).alias("sigw_lines"),
         F.try_element_at(F.transform(of_kind(r, "mission"), lambda l: l["line"]), F.lit(-1)).alias("mission_line"),
         F.transform(of_kind(r, "remarks"), remark_line).alias("rem_lines"),
-    )
+    ]
 
     def pos_struct(col: str) -> Column:
         lines = F.col(col)
@@ -146,8 +153,7 @@ def decode_messages(messages: DataFrame, fallback_time: str | None = None, accep
     first_pos = F.array_min(F.concat(fatal_pos, fatal_pos_b))
     first_rem = F.array_min(fatal_rem)
 
-    s3 = s2.select(
-        "uri", "message", "read_error", *extra, "readable", "routed", "rem_lines",
+    report = [
         F.col("ft.filename").alias("filename"),
         F.col("ft.has_dot").alias("has_dot"),
         (F.coalesce(F.col("ft.message_date"), F.to_timestamp(F.lit(fallback_time)))
@@ -185,7 +191,7 @@ def decode_messages(messages: DataFrame, fallback_time: str | None = None, accep
         ).alias("line_warnings"),
         first_pos.alias("fatal_pos_line"),
         first_rem.alias("fatal_rem_line"),
-    )
+    ]
 
     fatal_line = F.least("fatal_pos_line", "fatal_rem_line")
     fatal_stage = (
@@ -195,11 +201,11 @@ def decode_messages(messages: DataFrame, fallback_time: str | None = None, accep
         .when(fatal_line == F.col("fatal_pos_line"), F.lit("position"))
         .otherwise(F.lit("remarks"))
     )
-    return s3.select(
-        "*",
+    fatal_columns = [
         fatal_stage.alias("fatal_stage"),
         F.when(F.col("readable") & F.col("has_dot"), fatal_line).alias("fatal_line"),
-    ).withColumn("fatal", F.col("fatal_stage").isNotNull())
+    ]
+    return lines, routed, sections, report, fatal_columns, F.col("fatal_stage").isNotNull()
 
 
 def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
@@ -226,7 +232,8 @@ def usable(decoded: DataFrame) -> DataFrame:
     return keep_rows(decoded, ~F.col("fatal"))
 
 
-def issue_rows(decoded: DataFrame) -> Column:
+@built_once
+def issue_rows() -> Column:
     """array<struct<line_no, stage, severity>> of one decoded message.
 
     A fatal message has exactly one issue, the fatal one.  Otherwise: an

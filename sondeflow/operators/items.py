@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.core import built_once
 from ..functions.remarks import MISSION_FIELDS, REMARK_KEYS
 from .decode import usable
 
@@ -108,6 +109,18 @@ def build_items(
     when decoded).  ``extra`` columns of ``decoded`` are carried along.
     """
     extra = extra or []
+    texts, item, properties = _item_columns()
+    return (
+        usable(decoded)
+        .filter(F.col("message_date").isNotNull())
+        .select("uri", "message_date", "hdr", "system", "pos_a", "mission", "remarks", *extra, *texts)
+        .select("uri", item[0], F.lit(collection).alias("collection_id"), *item[1:], *extra, properties)
+    )
+
+
+@built_once
+def _item_columns() -> tuple:
+    """Serialized properties in two parts, then the item's own columns, then the properties as one text."""
     both, lon, lat = _geometry_parts()
     required = F.to_json(F.struct(
         F.date_format(F.col("message_date"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("datetime"),
@@ -115,30 +128,19 @@ def build_items(
     ), {"ignoreNullFields": "false"})
     optional = F.to_json(F.struct(*[v.alias(PREFIX + name) for name, v in _optional_values()]),
                          {"ignoreNullFields": "true"})
-    return (
-        usable(decoded)
-        .filter(F.col("message_date").isNotNull())
-        .select(
-            "uri", "message_date", "hdr", "system", "pos_a", "mission", "remarks", *extra,
-            required.alias("required_json"), optional.alias("optional_json"),
-        )
-        .select(
-            "uri",
-            item_id().alias("id"),
-            F.lit(collection).alias("collection_id"),
-            F.col("message_date").alias("datetime"),
-            lon.alias("longitude"),
-            lat.alias("latitude"),
-            F.when(both, F.array(lon, lat, lon, lat)).alias("bbox"),
-            F.col("uri").alias("asset_href"),
-            F.lit(TEXT_MEDIA_TYPE).alias("asset_type"),
-            *extra,
-            F.when(F.col("optional_json") == "{}", F.col("required_json")).otherwise(
-                F.concat(F.expr("substring(required_json, 1, length(required_json) - 1)"),
-                         F.lit(","), F.substring("optional_json", 2, 1 << 30))
-            ).alias("properties_json"),
-        )
-    )
+    item = [
+        item_id().alias("id"),
+        F.col("message_date").alias("datetime"),
+        lon.alias("longitude"),
+        lat.alias("latitude"),
+        F.when(both, F.array(lon, lat, lon, lat)).alias("bbox"),
+        F.col("uri").alias("asset_href"),
+        F.lit(TEXT_MEDIA_TYPE).alias("asset_type"),
+    ]
+    properties = F.when(F.col("optional_json") == "{}", F.col("required_json")).otherwise(
+        F.concat(F.expr("substring(required_json, 1, length(required_json) - 1)"),
+                 F.lit(","), F.substring("optional_json", 2, 1 << 30))).alias("properties_json")
+    return [required.alias("required_json"), optional.alias("optional_json")], item, properties
 
 
 def stac_items(decoded: DataFrame, collection: str = DEFAULT_COLLECTION) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.core import built_once
 from ..functions.remarks import REMARK_KEYS
 from .decode import MANDATORY_FIELDS, SIG_TEMP_FIELDS, SIG_WIND_FIELDS, issue_rows, present, usable
 
@@ -220,11 +221,12 @@ def report_summary(reports: DataFrame) -> DataFrame:
 def decode_issues(decoded: DataFrame) -> DataFrame:
     """Quarantine table: one row per (uri, line, stage) issue, severity warning or fatal."""
     return (
-        decoded.select("uri", F.inline(F.array_distinct(issue_rows(decoded))))
+        decoded.select("uri", F.inline(F.array_distinct(issue_rows())))
         .select("uri", F.col("line_no").cast("int"), "stage", "severity")
     )
 
 
+@built_once
 def level_rows() -> F.Column:
     """All observed levels of a decoded message as one array, in the order of :data:`LEVEL_TYPES`."""
     def as_obs(level_type: str, lv) -> F.Column:

@@ -219,7 +219,7 @@ def decode_quality_by_originator(spark: SparkSession, tables_dir: str) -> DataFr
     d = decoded_messages(spark, tables_dir)
     issues = d.select(
         "uri", originator_of(F.col("message")).alias("originator"),
-        F.inline(F.array_distinct(issue_rows(d))),
+        F.inline(F.array_distinct(issue_rows())),
     )
     return issues.groupBy("originator", "stage", "severity").agg(
         F.count(F.lit(1)).alias("n_issues"), F.count_distinct("uri").alias("n_messages"))

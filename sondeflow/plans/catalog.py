@@ -68,6 +68,10 @@ def upload_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.upload_outcomes(_read(spark, tables_dir, "upload_log")).drop("uri")
 
 
+def reconcile_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat.reconcile_uploads(_read(spark, tables_dir, "upload_log"), _read(spark, tables_dir, "catalog_items"))
+
+
 def retry_failed_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = _read(spark, tables_dir, "upload_log")
     bulletins = read_bulletins(spark, tables_path(tables_dir, "bulletins"))
@@ -176,3 +180,26 @@ WHERE geometry IS NOT NULL
   AND datetime >= TIMESTAMPTZ '2024-09-01 00:00:00+00'
   AND datetime < TIMESTAMPTZ '2024-10-01 00:00:00+00'
 """
+
+RECONCILE_UPLOADS_SQL = """
+WITH log AS (SELECT DISTINCT * FROM upload_log),
+told AS (
+  SELECT collection_id, item_id,
+         CASE WHEN bool_or(coalesce(http_status IN (200, 201), false)) THEN 'accepted'
+              WHEN bool_or(coalesce(http_status = 409, false)) THEN 'duplicate'
+              WHEN arg_max(coalesce(http_status, 0), (attempted_at, request_id)) BETWEEN 400 AND 499 THEN 'rejected'
+              ELSE 'failed' END AS log_outcome
+  FROM log GROUP BY collection_id, item_id),
+held AS (
+  SELECT c.collection_id, c.id AS item_id, bool_or(EXISTS (
+           SELECT 1 FROM log l WHERE l.collection_id = c.collection_id AND l.item_id = c.id AND l.uri = c.asset_href)) AS same
+  FROM catalog_items c GROUP BY c.collection_id, c.id)
+SELECT * FROM (
+  SELECT collection_id, item_id, log_outcome,
+         CASE WHEN log_outcome IS NULL THEN 'unlogged'
+              WHEN log_outcome IN ('accepted', 'duplicate') AND same IS NULL THEN 'lost'
+              WHEN log_outcome IN ('rejected', 'failed') AND same IS NOT NULL THEN 'unexpected'
+              WHEN log_outcome = 'accepted' AND NOT same THEN 'other_source' END AS finding
+  FROM told FULL JOIN held USING (collection_id, item_id))
+WHERE finding IS NOT NULL
+"""

@@ -45,7 +45,7 @@ def run_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
 def stage_decoded(spark: SparkSession, messages: DataFrame, folder: str, accept_empty: bool = False) -> DataFrame:
     """Decode ``messages`` once into ``folder`` and return the staged table."""
     decoded = decode_messages(messages, accept_empty=accept_empty).drop("message", "routed")
-    decoded = decoded.withColumn("issues", F.array_distinct(issue_rows(decoded)))
+    decoded = decoded.withColumn("issues", F.array_distinct(issue_rows()))
     decoded.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 

@@ -49,7 +49,8 @@ def collection_document(collection_id: str) -> str:
     })
 
 
-def _outcome(status: int | None) -> str:
+def outcome_of(status: int | None) -> str:
+    """What the answer to a posted item means for it."""
     if status in (200, 201):
         return "accepted"
     if status == 409:
@@ -70,12 +71,14 @@ def _publish_partition(api: str, transport: Transport):
                     if coll not in ready:
                         got, _ = transport("GET", f"{api}/collections/{coll}", None)
                         if got != 200:
-                            transport("POST", f"{api}/collections", collection_document(coll))
+                            made, why = transport("POST", f"{api}/collections", collection_document(coll))
+                            if made not in (200, 201, 409):
+                                raise ConnectionError(f"collection {coll} was refused: {made} {why}")
                         ready[coll] = True
                     status, reason = transport("POST", f"{api}/collections/{coll}/items", doc)
                 except Exception as exc:
                     reason = f"{type(exc).__name__}: {exc}"
-                rows.append((uri, coll, item_id, status, reason, _outcome(status)))
+                rows.append((uri, coll, item_id, status, reason, outcome_of(status)))
             yield pd.DataFrame(rows, columns=["uri", "collection_id", "id", "http_status", "reason", "outcome"])
     return run
 

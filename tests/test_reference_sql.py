@@ -16,6 +16,7 @@ CASES = [
     ("upload_outcomes", catalog.upload_outcomes, catalog.UPLOAD_OUTCOMES_SQL),
     ("retry_failed_uploads", catalog.retry_failed_uploads, catalog.RETRY_FAILED_UPLOADS_SQL),
     ("collection_extents", catalog.collection_extents, catalog.COLLECTION_EXTENTS_SQL),
+    ("reconcile_uploads", catalog.reconcile_uploads, catalog.RECONCILE_UPLOADS_SQL),
     ("ensure_collections", catalog.ensure_collections, catalog.ENSURE_COLLECTIONS_SQL),
     ("item_search", catalog.item_search, catalog.ITEM_SEARCH_SQL),
     ("scan_messages", decoding.scan_messages_table, decoding.SCAN_MESSAGES_SQL),
