@@ -15,12 +15,12 @@ into chains, which teaches the transitions.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ CHAIN_WORDS = 64
 FEATURE_BITS = 16
 EPOCHS = 12
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 SCHEMA = ("doc_id long, lang_pred string, score double, "
           "runs array<struct<first_word: int, n_words: int, lang: string>>")
 
@@ -198,22 +198,25 @@ def _predict(model: Model):
     return predict
 
 
-def label_languages(docs: DataFrame, model: Model) -> DataFrame:
+def label_languages(docs: DataFrame, model: Model | None) -> DataFrame:
     """Language of every document and of the word runs within it.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
     Returns ``doc_id, lang_pred, score, runs``, one row per input row: the score is
     the language's mean probability over all words, ``runs`` are the stretches
     of words labelled alike.  A text that is null or has no letters is ``und``
-    with score 0.
+    with score 0; so is every text if there is no model.
     """
+    if model is None:
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.array().cast("array<struct<first_word: int, n_words: int, lang: string>>").alias("runs"))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_predict(model), SCHEMA)
 
 
-def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
+def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model | None:
     """Train on up to ``sample_docs`` documents per value of ``lang``, chosen by a hash of ``doc_id``.
 
-    Rows without a label or text are passed over; without any labelled row an error is raised.
+    Rows without a label or text are passed over; without any labelled row there is no model.
     """
     labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
     chosen = top_k_within_groups(labelled.select("doc_id", "lang").withColumn("_order", F.xxhash64("doc_id")),
@@ -221,7 +224,7 @@ def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
     rows = labelled.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select(
         "doc_id", "text", "lang").collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return None
     rows.sort(key=lambda r: (r["lang"], r["doc_id"]))
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 

@@ -68,20 +68,26 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, expone
     ``docs`` needs ``doc_id``, ``text`` and ``source``; all its columns are
     returned, with ``copy`` (int, from 0) added or replaced.  A null source is
     a source of its own.  A source without any text has rate 0.  Rows that
-    repeat a ``doc_id`` draw the same number of copies.
+    repeat a ``doc_id`` draw the same number of copies; rows without one draw by
+    their text, so only equal texts draw alike.
     """
     rates = repetition_rates(docs.select("source", "text"), weights, exponent)
     steps = materialize(rates.select(
-        F.col("source").alias("_source"),
-        F.when(F.col("rate") > 0, F.expr(CUMULATIVE_POISSON)).otherwise(F.array(F.lit(1.0))).alias("_steps")), "rates")
-    drawn = docs.drop("copy").join(steps, F.col("source").eqNullSafe(F.col("_source")))
-    draw = _uniform(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(seed))
-    drawn = drawn.withColumn("_draw", draw).withColumn("_n", F.expr("size(filter(_steps, x -> x <= _draw))"))
-    copies = drawn.filter("_n > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
-    place = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
-    shuffled = copies.drop("_source", "_steps", "_draw", "_n").withColumn("_place", place)
+        F.col("source").alias("mixed"),
+        F.when(F.col("rate") > 0, F.expr(CUMULATIVE_POISSON)).otherwise(F.array(F.lit(1.0))).alias("steps")), "rates")
+    # The row travels as one column, so its columns may have any names.
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
+    by_text = F.concat(F.lit("text "), F.xxhash64("text").cast("string"))
+    rows = docs.select(F.struct(*kept).alias("row"), "source", "doc_id",
+                       F.coalesce(F.col("doc_id").cast("string"), by_text).alias("name"))
+    drawn = rows.join(steps, F.col("source").eqNullSafe(F.col("mixed"))).withColumn("draw", _uniform(F.col("name"), F.lit(seed)))
+    drawn = drawn.withColumn("n", F.expr("size(filter(steps, x -> x <= draw))"))
+    copies = drawn.filter("n > 0").select("row", "doc_id", "name", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy"))
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64("name", "copy", F.lit(seed + 1))).otherwise(
+        F.xxhash64("doc_id", "copy", F.lit(seed + 1)))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return shuffled.repartition(parts, "_place").sortWithinPartitions("_place").drop("_place")
+    shuffled = copies.select("row", "copy", place.alias("place")).repartition(parts, "place").sortWithinPartitions("place")
+    return shuffled.select("row.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
