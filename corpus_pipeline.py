@@ -28,10 +28,12 @@ def _one_of_each(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame],
     Ids may be null or repeated, so groups are found and rows chosen by a
     stored key of each row.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    groups = find_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), group)
-    chosen = groups.join(rows.select("_row", "doc_id"), "_row").groupBy(group).agg(choice.alias("_row"))
-    return rows.join(chosen, "_row", "left_semi").select(docs.columns)
+    # The row travels as one column, so its columns may have any names.
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("key"), whole), "keyed-documents")
+    groups = find_groups(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), group)
+    chosen = groups.join(rows.select("key", "row.doc_id"), "key").groupBy(group).agg(choice.alias("key"))
+    return rows.join(chosen, "key", "left_semi").select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,20 +43,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts: the one with the largest id."""
-    return _one_of_each(docs, exact_duplicates, "keep_id", F.max_by("_row", F.struct("doc_id", "_row")))
+    return _one_of_each(docs, exact_duplicates, "keep_id", F.max_by("key", F.struct("doc_id", "key")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of texts that are 80 per cent alike: the one with the smallest id."""
     return _one_of_each(docs, near_duplicates, "component_id",
-                        F.min_by("_row", F.struct(F.isnull("doc_id"), "doc_id", "_row")))
+                        F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "key")))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that small sources gain weight, and shuffle them."""
-    # Copies are drawn by id; rows without one draw by their text, or all would share one number.
-    named = docs.withColumn("_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
-    return mix_sources(named).withColumn("doc_id", F.col("_id")).select(docs.columns)
+    return mix_sources(docs).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
