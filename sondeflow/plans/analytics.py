@@ -20,6 +20,7 @@ from ..operators.sequence import number_within_groups, top_k_within_groups
 from ..session import tables_path
 from ..sources.bulletins import read_bulletins
 from .decoding import decoded_messages
+from .pipelines import run_dir
 
 EARTH_RADIUS_KM = 6371.0088
 LATE_FETCH_HOURS = 24
@@ -225,8 +226,12 @@ def decode_quality_by_originator(spark: SparkSession, tables_dir: str) -> DataFr
         F.count(F.lit(1)).alias("n_issues"), F.count_distinct("uri").alias("n_messages"))
 
 
-def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest fetches that give no report, with the first reason that applies."""
+def quarantine_messages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Latest fetches that give no report, with the first reason that applies.
+
+    ``messages`` in the run folder holds them with their texts under ``quarantined=true`` and
+    all good messages under ``quarantined=false``.
+    """
     d = decoded_messages(spark, tables_dir)
     reason = (
         F.when(F.col("read_error") == "empty", F.lit("empty"))
@@ -235,11 +240,13 @@ def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("fatal_pos_line").isNotNull(), F.lit("short_position"))
         .otherwise(F.lit("bad_coordinate"))
     )
-    q = keep_rows(d, F.col("fatal"))
-    return q.select(
-        "uri", "fetched_at", reason.alias("reason"),
-        F.when(reason == "read", F.col("read_error")).alias("detail"),
-    )
+    folder = f"{run_dir(spark, output_dir, 'quarantine')}/messages"
+    d.select(
+        "uri", "fetched_at", "message", F.when(F.col("fatal"), reason).alias("reason"),
+        F.when(F.col("fatal") & (reason == "read"), F.col("read_error")).alias("detail"), F.col("fatal").alias("quarantined"),
+    ).write.partitionBy("quarantined").parquet(folder)
+    stored = spark.read.schema("uri string, fetched_at timestamp, reason string, detail string, quarantined boolean").parquet(folder)
+    return stored.filter("quarantined").drop("quarantined")
 
 
 def approx_distinct_items_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

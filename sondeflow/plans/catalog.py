@@ -11,6 +11,7 @@ from ..session import tables_path, use_utc
 from ..sources import index_pages, item_docs
 from ..sources.bulletins import latest_fetches, read_bulletins
 from .decoding import decoded_messages
+from .pipelines import run_dir
 
 # Search window of the catalog search query: a box over the Gulf of Mexico
 # and September 2024.
@@ -43,8 +44,12 @@ def scan_item_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_docs.scan_item_docs(_read(spark, tables_dir, "item_docs"))
 
 
-def valid_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return item_docs.valid_items(_read(spark, tables_dir, "item_docs"))
+def valid_items(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every item document with its verdict; ``documents`` in the run folder keeps valid ones and rejects apart."""
+    folder = f"{run_dir(spark, output_dir, 'valid-items')}/documents"
+    item_docs.valid_items(_read(spark, tables_dir, "item_docs")).write.partitionBy("valid").parquet(folder)
+    stored = spark.read.schema("path string, id string, reason string, valid boolean").parquet(folder)
+    return stored.select("path", "id", "valid", "reason")
 
 
 def map_markers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sondeflow.plans import ingest
+from sondeflow.plans import analytics, catalog, ingest
 from sondeflow.sinks.catalog_store import CatalogStore
 from sondeflow.sources.message_files import deal_by_size, read_message_tree
 
@@ -190,3 +190,13 @@ def test_unfinished_runs_are_not_read(spark):
     assert store.added("first") is None
     assert store.add("one", {"first": spark.range(2)}) and not store.add("one", {"first": spark.range(9)})
     assert store.added("first").count() == 2
+
+
+def test_rejects_and_quarantine_are_stored_apart(spark, data_dir):
+    tables, run = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="run-")
+    told = catalog.valid_items(spark, tables, output_dir=run)
+    assert spark.read.parquet(f"{run}/documents/valid=false").count() == told.filter("NOT valid").count() > 0
+    assert spark.read.parquet(f"{run}/documents/valid=true").filter("reason IS NOT NULL").isEmpty()
+    bad = analytics.quarantine_messages(spark, tables, output_dir=run)
+    good = spark.read.parquet(f"{run}/messages/quarantined=false")
+    assert bad.count() > 0 and bad.filter("reason IS NULL").isEmpty() and good.filter("message IS NULL").isEmpty()
