@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from ..functions.lines import normalize_newlines
 from ..operators import soundings as so
+from ..operators.buddies import check_temperatures
 from ..operators.decode import decode_messages, usable
 from ..operators.tables import level_rows
 from ..session import materialize, tables_path
 from ..sources.bulletins import BULLETIN_COLUMNS, read_bulletins
 from .decoding import decoded_messages
 
+#: Soundings with a time and a place on earth.
+ON_MAP = "message_date IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180"
+
 
 def gridded_profiles(spark: SparkSession, tables_dir: str, grid: tuple[float, ...] = so.GRID) -> DataFrame:
     """Temperature and humidity of every drop on one pressure grid, from mandatory and significant levels."""
@@ -39,6 +43,15 @@ def storm_radial_winds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return so.radial_winds(drops, fixes)
 
 
+def temperature_buddy_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mandatory levels whose temperature can be compared with drops nearby, and those that look wrong."""
+    levels = F.transform("mandatory", lambda x: F.struct(x["pressure_mb"].alias("pressure_mb"), x["temperature_c"].alias("temperature_c")))
+    found = usable(decoded_messages(spark, tables_dir)).select(
+        "uri", "message_date", "pos_a.latitude", "pos_a.longitude", levels.alias("levels"))
+    # Stored, as a level and its neighbours both come from it.
+    return check_temperatures(materialize(found, "positioned-levels").filter(ON_MAP))
+
+
 def fetch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable fetches of bulletins and their re-sends: ``uri, fetched_at, message``, one row per uri and time.
 

@@ -1,4 +1,4 @@
-"""Grouping queries: eye-fix tracks and launch-position clusters."""
+"""Grouping queries: eye-fix tracks, launch-position clusters and the paths of flights."""
 
 from __future__ import annotations
 
@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from ..operators.components import proximity_components
 from ..operators.decode import keep_rows, usable
+from ..operators.flights import flight_paths as paths_of
+from ..operators.flights import path_document
+from ..session import materialize
+from ..sinks.files import write_table
 from .decoding import decoded_messages
+from .pipelines import run_dir
+from .soundings import ON_MAP
 
 TRACK_HOURS = 6
 TRACK_DEGREES = 1.0
@@ -55,3 +61,22 @@ def launch_position_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         "uri", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
         F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size"),
         "cluster_latitude", "cluster_longitude")
+
+
+def flight_paths(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Path of every reconnaissance flight: times, drops, points and length.
+
+    The paths are saved in ``paths`` of the run folder, a GeoJSON feature per line and a
+    folder per year, and in ``flights`` as a table with the points as an array.
+    """
+    run = run_dir(spark, output_dir, "flights")
+    drops = usable(decoded_messages(spark, tables_dir)).select(
+        "uri", "message_date", "mission.aircraft_identifier", "mission.flight_mission_id", "pos_a.latitude", "pos_a.longitude")
+    # Stored first, as a filter would be pushed below the decode and repeat it.
+    drops = materialize(drops, "mission-drops").filter(
+        f"aircraft_identifier IS NOT NULL AND flight_mission_id IS NOT NULL AND {ON_MAP}")
+    write_table(paths_of(drops), f"{run}/flights")
+    flights = spark.read.parquet(f"{run}/flights")
+    features = flights.select(F.year("start_time").alias("year"), path_document().alias("feature"))
+    features.write.partitionBy("year").text(f"{run}/paths")
+    return flights.drop("points")
