@@ -62,9 +62,11 @@ def test_exact_duplicates_equal_sql(docs, rows, none):
 
 
 def test_filters_merge_without_loss(spark):
-    values = [random.Random(1).randrange(50) - 25 << 58 for _ in range(500)]
+    rng = random.Random(1)
+    # Several quotients, with remainders at both ends of their range, some repeated within and across partitions.
+    values = [rng.randrange(5) << 32 | rng.choice([0, 2 ** 32 - 1, rng.randrange(2 ** 32), rng.randrange(40)]) for _ in range(900)]
     table = spark.createDataFrame([(v,) for v in values], "fingerprint long").repartition(7)
-    merged = exact_duplicates.merge_filters(exact_duplicates.build_filters(table, 3)).collect()
+    merged = exact_duplicates.merge_filters(exact_duplicates.build_filters(table)).collect()
     assert {r.fingerprint: r.n for r in merged} == collections.Counter(values)
 
 
@@ -76,6 +78,20 @@ def test_quality_measures_equal_sql(docs, rows, none):
     assert good.columns == docs.columns
     assert sorted(r.doc_id for r in good.collect()) == kept
     assert quality_rules.quality_verdicts(none).count() == 0
+    assert quality_rules.good_documents(none).count() == 0
+
+
+def test_each_quality_rule_rejects_in_any_order(spark):
+    rng = random.Random(9)
+    clean = prose(rng, 80)
+    # Texts made up so that one rule each rejects them.
+    bad = [clean + " #" * 40, "\n".join([*["same line here"] * 9, clean[:280], clean[280:]]), "y " * 90 + clean[:9],
+           " ".join(prose(rng, 1) * 9 for _ in range(60)), clean + "!" * 60, prose(rng, 80, "ABCDEFGH") , " ".join(str(rng.random()) for _ in range(70))]
+    table = spark.createDataFrame(list(enumerate([clean, *bad, None, "short text"])), "doc_id long, text string")
+    verdicts = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(table).collect()}
+    assert [i for i, kept in verdicts.items() if kept] == [0]
+    for rules in (quality_rules.RULES, quality_rules.RULES[::-1]):
+        assert [r.doc_id for r in quality_rules.good_documents(table, rules).collect()] == [0]
 
 
 def shingles(text):
