@@ -1,19 +1,22 @@
 """Web archive (WARC) records of pages, and fixity audits of archive replicas by Merkle trees.
 
 A replica is a table of records with their file, byte offset and content.
-Every record is hashed and dealt to a range by its id; the hashes of a range are
-hashed in order, then those of ``FANOUT`` neighbouring ranges, and so on up to
-one root per file.  Two replicas are compared root by root, and only ranges that
-differ are opened, so an audit of intact copies compares one hash per file, and
-a damaged record is found by following one path.  Offsets do not count, because
-a missing or shortened record shifts all that follow it.
+Every record is hashed, and a file's records are cut into ranges in order of
+offset; the hashes of a range are hashed in order, then those of neighbouring
+ranges, and so on up to one root per file.  A range ends after a hash that starts
+with a zero, so ranges fall back into step after a missing or added record.  Two
+replicas are compared root by root, and only ranges that differ are opened, so an
+audit of intact copies compares one hash per file, and a damaged record is found
+by following one path.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +26,9 @@ from ..session import materialize
 
 #: Bytes of content that one archive file gathers on average.
 FILE_BYTES = 32 << 20
-#: Ranges that one node combines, and levels of nodes above the smallest ranges; the uppermost is the root of a file.
-FANOUT = 16
+#: How a hash starts that ends a range: one in sixteen does.
+LAST = "0"
+#: Levels of ranges between the records and the root of a file.
 LEVELS = 3
 
 END = "\r\n\r\n"
@@ -95,34 +99,74 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         _split, "file string, offset long, length long, record_id string, record binary")
 
 
+def _in_ranges(nodes: DataFrame, order: list[str]) -> DataFrame:
+    """Add the range that each node of a file lies in, numbered in order, and the hash of the node ``before`` it."""
+    # Windows run over the hashes of one file, which its size bounds.
+    along = Window.partitionBy("file").orderBy(*order)
+    ends = F.coalesce(F.col("hash").startswith(LAST), F.lit(False)).cast("int")
+    number = F.coalesce(F.sum(ends).over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return nodes.select("*", number.alias("range"), F.coalesce(F.lag("hash").over(along), F.lit("")).alias("before"))
+
+
 def merkle_tree(records: DataFrame) -> list[DataFrame]:
-    """Tables ``file, node, hash`` from the records' hashes (first) up to one root per file (last)."""
-    node = F.pmod(F.xxhash64("record_id"), F.lit(FANOUT ** LEVELS)).alias("node")
-    leaves = records.select("file", node, "offset", "length", "record_id", F.sha2("record", 256).alias("hash"))
-    tree = [materialize(leaves, "record-hashes")]
+    """Tables ``file, node, hash, range, before`` from the records (first) up to one root per file (last).
+
+    ``node`` is a node's place in its file and ``range`` the node above it.
+    """
+    leaves = records.select("file", "offset", "length", "record_id", F.sha2("record", 256).alias("hash"))
+    tree = [materialize(_in_ranges(leaves, ["offset", "record_id", "hash"]), "record-hashes")]
     for level in range(LEVELS + 1):
-        tree.append(materialize(tree[-1].groupBy("file", _parent(level)).agg(
-            F.sha2(F.concat_ws(" ", F.transform(F.array_sort(F.collect_list(F.struct("node", "hash"))),
-                                                lambda x: F.concat_ws(":", x["node"].cast("string"), x["hash"]))), 256)
-            .alias("hash")), "range-hashes"))
+        place = "offset" if level == 0 else "node"
+        parent = F.col("range") if level < LEVELS else F.lit(0).cast("long")
+        children = F.array_sort(F.collect_list(F.struct(place, *(["record_id"] if level == 0 else []), F.coalesce("hash", F.lit("")).alias("hash"))))
+        nodes = tree[-1].groupBy("file", parent.alias("node")).agg(
+            F.sha2(F.array_join(F.transform(children, lambda x: x["hash"]), " "), 256).alias("hash"))
+        tree.append(materialize(_in_ranges(nodes, ["node"]), "range-hashes"))
     return tree
 
 
-def _parent(level: int):
-    """The range that holds a record (level 0) or a range."""
-    return F.expr(f"node div {FANOUT if level else 1}").alias("node")
+def _differing(sides: list[DataFrame]) -> list[DataFrame]:
+    """Nodes of both sides that the other lacks, or has after another node, as ``file, range`` for the level below."""
+    key = ["file", "hash", "before"]
+    both = sides[0].select(*key, F.lit(1).alias("n")).unionByName(sides[1].select(*key, F.lit(-1).alias("n")))
+    unequal = materialize(both.groupBy(*key).agg(F.sum("n").alias("n")).filter("n <> 0").drop("n"), "open-ranges")
+    return [side.join(unequal, key, "left_semi").select("file", F.col("node").alias("range")) for side in sides]
 
 
-def _unmatched(primary: DataFrame, replica: DataFrame) -> DataFrame:
-    """Records without an equal one on the other side, those with the same id side by side as ``a`` and ``b``."""
+def _out_of_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """The fewest records of a file without which the others follow in the same order on both sides."""
+    rows = rows.sort_values("a_offset", kind="stable")
+    ends, last, link = [], [], []
+    for k, offset in enumerate(rows["b_offset"]):
+        at = bisect_left(ends, offset)
+        link.append(last[at - 1] if at else -1)
+        ends[at:at + 1], last[at:at + 1] = [offset], [k]
+    in_order, k = set(), last[-1] if last else -1
+    while k >= 0:
+        in_order.add(k)
+        k = link[k]
+    return rows[[k not in in_order for k in range(len(rows))]]
+
+
+def _compared(primary: DataFrame, replica: DataFrame) -> DataFrame:
+    """``file, record_id, a, b, moved`` of records that differ; ``a`` and ``b`` are the two sides' offset, length and hash."""
     content = ["file", "record_id", "hash"]
     rows = primary.withColumn("side", F.lit("a")).unionByName(replica.withColumn("side", F.lit("b")))
     rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy("side", *content).orderBy("offset")))
-    rows = rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*content, "turn"))).filter("n = 1")
-    rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy("side", "file", "record_id").orderBy("offset")))
-    record = F.struct("offset", "length", "hash")
-    return rows.groupBy("file", "record_id", "turn").agg(
-        *[F.max(F.when(F.col("side") == side, record)).alias(side) for side in "ab"])
+    rows = materialize(rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*content, "turn"))), "opened-records")
+
+    def side_by_side(rows: DataFrame, key: list[str]) -> DataFrame:
+        record = F.struct("offset", "length", "hash")
+        return rows.groupBy(*key, "turn").agg(*[F.max(F.when(F.col("side") == side, record)).alias(side) for side in "ab"])
+
+    single = rows.filter("n = 1").withColumn("turn", F.row_number().over(
+        Window.partitionBy("side", "file", "record_id").orderBy("offset")))
+    changed = side_by_side(single, ["file", "record_id"]).select("file", "record_id", "a", "b", F.lit(False).alias("moved"))
+    paired = side_by_side(rows.filter("n = 2"), content).select(
+        "file", "record_id", F.col("a.offset").alias("a_offset"), F.col("b.offset").alias("b_offset"), "a.length", "a.hash")
+    moved = paired.groupBy("file").applyInPandas(_out_of_order, paired.schema)
+    return changed.unionByName(moved.select("file", "record_id", *[
+        F.struct(F.col(f"{side}_offset").alias("offset"), "length", "hash").alias(side) for side in "ab"], F.lit(True).alias("moved")))
 
 
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
@@ -131,26 +175,23 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     Both need ``file, offset, length, record_id, record`` as :func:`page_records` and
     :func:`read_warc` return them; other columns are ignored.  Returns ``file,
     offset, record_id, status, primary_length, replica_length, primary_sha256,
-    replica_sha256`` with ``status`` ``altered``, ``missing`` or ``extra`` as seen from the
-    primary; identical replicas give no row.  A record with null content
+    replica_sha256`` with ``status`` ``altered``, ``missing``, ``extra`` or ``moved`` as seen
+    from the primary; identical replicas give no row.  A record with null content
     counts as a record without a hash.  Records are matched by id and content
     wherever they lie in their file, repeated ones one by one; ``offset`` is the
-    primary's, or the replica's for extra records.
+    primary's, or the replica's for extra records.  Of records in another order, the
+    fewest are reported as moved that explain it.  Where ranges moved as a whole, these
+    are records of the first one.  Offsets that only shift are no damage.
     """
     trees = [merkle_tree(records) for records in (primary, replica)]
-    open_ranges = None
-    for level in range(LEVELS + 1, -1, -1):
-        sides = [tree[level] for tree in trees]
-        if open_ranges is not None:
-            parents = open_ranges.withColumnRenamed("node", "parent")
-            sides = [side.withColumn("parent", _parent(level)).join(parents, ["file", "parent"], "left_semi").drop("parent")
-                     for side in sides]
-        if level:
-            a, b = (side.withColumnRenamed("hash", f"{name}_hash") for name, side in zip("ab", sides))
-            found = a.join(b, ["file", "node"], "full").filter(~F.col("a_hash").eqNullSafe(F.col("b_hash")))
-            open_ranges = materialize(found.select("file", "node"), "open-ranges")
-    status = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("altered")
-    return _unmatched(*sides).select(
+    sides = [tree[-1] for tree in trees]
+    for level in range(LEVELS, -1, -1):
+        opened = _differing(sides)
+        sides = [tree[level].join(ranges, ["file", "range"] if level < LEVELS else ["file"], "left_semi")
+                 for tree, ranges in zip(trees, opened)]
+    columns = ["file", "offset", "length", "record_id", "hash"]
+    status = F.when(F.col("moved"), "moved").when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("altered")
+    return _compared(*[side.select(*columns) for side in sides]).select(
         "file", F.coalesce("a.offset", "b.offset").alias("offset"), "record_id", status.alias("status"),
         F.col("a.length").alias("primary_length"), F.col("b.length").alias("replica_length"),
         F.col("a.hash").alias("primary_sha256"), F.col("b.hash").alias("replica_sha256"))

@@ -293,3 +293,19 @@ def test_audit_of_a_damaged_file_names_only_damaged_records(spark, tmp_path):
     found = warc.audit(*(warc.read_warc(spark, str(tmp_path / folder)) for folder in ("primary", "replica"))).collect()
     assert sorted((r.record_id, r.status) for r in found) == [
         ("<urn:page:105>", "missing"), ("<urn:page:111>", "altered"), ("<urn:page:121>", "altered"), ("<urn:page:131>", "altered")]
+
+
+def test_audit_finds_records_in_another_order(spark):
+    rows = [(k % 2, k * 10, 10, str(k), f"record {k % 390}") for k in range(400)]
+    schema = "file int, offset long, length long, record_id string, record string"
+
+    def audit(change):
+        changed = spark.createDataFrame([change(*row) for row in rows], schema)
+        return sorted((r.status, int(r.record_id)) for r in warc.audit(spark.createDataFrame(rows, schema), changed).collect())
+
+    # One record comes last, all follow later by the same distance, one file is reversed, its halves change places.
+    assert audit(lambda file, offset, *rest: (file, 9999 if offset == 500 else offset, *rest)) == [("moved", 50)]
+    assert audit(lambda file, offset, *rest: (file, offset + 7, *rest)) == []
+    assert len(audit(lambda file, offset, *rest: (file, -offset if file else offset, *rest))) == 199
+    halves = audit(lambda file, offset, *rest: (file, offset - 5000 if file and offset > 2000 else offset, *rest))
+    assert halves and {status for status, _ in halves} == {"moved"} and all(k % 2 for _, k in halves)
