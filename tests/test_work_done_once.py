@@ -3,7 +3,16 @@
 from pyspark.sql import functions as F
 
 from sondeflow.functions.sections import sounding_system
+from sondeflow.operators import tables as tb
+from sondeflow.operators.decode import decode_messages
 
 
 def test_fields_of_a_line_share_its_checks(spark):
     assert str(sounding_system(F.col("line"))).upper().count("RLIKE") == 2
+
+
+def test_level_tables_decode_a_bulletin_once(spark):
+    messages = spark.range(3).selectExpr("cast(id AS string) AS uri", "cast(id AS string) AS message", "cast(null AS string) AS read_error")
+    for table in (tb.mandatory_levels, tb.significant_wind_levels, tb.remark_segments):
+        plan = table(decode_messages(messages))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("61616") == 1
