@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from sondeflow.functions.sections import sounding_system
 from sondeflow.operators import tables as tb
 from sondeflow.operators.decode import decode_messages
+from sondeflow.plans.ingest import MOST_ROUNDS, fetch_once
+from sondeflow.sinks.catalog_store import CatalogStore
 
 
 def test_fields_of_a_line_share_its_checks(spark):
@@ -16,3 +18,17 @@ def test_level_tables_decode_a_bulletin_once(spark):
     for table in (tb.mandatory_levels, tb.significant_wind_levels, tb.remark_segments):
         plan = table(decode_messages(messages))._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("61616") == 1
+
+
+def test_rounds_of_downloads_are_bounded(spark, tmp_path):
+    rounds = []
+
+    def fetch(urls):
+        rounds.append(urls)
+        return urls.select("uri", F.col("uri").alias("message"), F.lit(None).cast("string").alias("read_error"),
+                           F.current_timestamp().alias("fetched_at"))
+
+    urls = spark.range(40).select(F.concat(F.lit("https://archive.example/"), F.col("id")).alias("uri"))
+    answers = fetch_once(urls, fetch, CatalogStore(spark, str(tmp_path / "ledger")), round_urls=2)
+    assert answers.count() == 40
+    assert len(rounds) == MOST_ROUNDS
