@@ -91,3 +91,14 @@ def test_temperatures_equal_all_pairs(spark):
     got = {(r[0], r[1]): tuple(r)[2:] for r in check_temperatures(frame).collect()}
     assert got == expected and len(got) > 100
     assert not got["x0", 0][-1] and got["y0", 0][-1]
+
+
+def test_drops_nearby_are_not_compared_in_pairs(spark):
+    """Two thousand drops of one storm and hour, each with all others as neighbours."""
+    drops = spark.range(2000).selectExpr(
+        "cast(id AS string) AS uri", "timestamp_seconds(1722470400 + 60 * (id % 60)) AS message_date", "20 + id % 10 / 10D AS latitude",
+        "179.5 + id % 7 / 10D - if(id % 7 > 5, 360, 0) AS longitude",
+        "array(named_struct('pressure_mb', 850D, 'temperature_c', if(id = 0, 30D, 20D))) AS levels")
+    checked = check_temperatures(drops)
+    assert "ASIN" not in checked._jdf.queryExecution().optimizedPlan().toString().upper()
+    assert checked.groupBy("n_neighbours", "is_suspect").count().sort("count").collect() == [(1999, True, 1), (1999, False, 1999)]
