@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from sondeflow.functions.remarks import aev, mbl_wnd
 from sondeflow.functions.sections import sounding_system
 from sondeflow.operators import tables as tb
 from sondeflow.operators.decode import decode_messages
@@ -13,6 +14,12 @@ def test_fields_of_a_line_share_its_checks(spark):
     assert str(sounding_system(F.col("line"))).upper().count("RLIKE") == 2
 
 
+def test_fields_of_a_remark_share_its_search(spark):
+    """The remark's pattern is used to find it, and once more to take all its fields."""
+    assert str(aev(F.col("remark"))).count("PSN") == 2
+    assert str(mbl_wnd(F.col("remark"))).count("KNOTS AT") == 2
+
+
 def test_level_tables_decode_a_bulletin_once(spark):
     messages = spark.range(3).selectExpr("cast(id AS string) AS uri", "cast(id AS string) AS message", "cast(null AS string) AS read_error")
     for table in (tb.mandatory_levels, tb.significant_wind_levels, tb.remark_segments):
